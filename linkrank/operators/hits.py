@@ -12,7 +12,7 @@ two loops:
   slots ``s1, s2`` per vertex, and a vertex that receives no message keeps its
   old value, so the state is dense and every half-step also joins the state.
 
-Each half-step result is checkpointed, which bounds the plan and the work lost
+Every round ends in a checkpoint, which bounds the plan and the work lost
 with an executor; only norms come back to the Spark driver.
 """
 
@@ -42,7 +42,9 @@ def _step(graph: Graph, x: DataFrame, to: str) -> DataFrame:
 def hits_power(graph: Graph, rounds: int, seed_hub: DataFrame | None = None,
                seed_authority: DataFrame | None = None, first: str = "authority",
                divisor: float | None = None, normalize: bool = True,
-               on_round: Callable[[int, DataFrame, DataFrame], None] | None = None) -> DataFrame:
+               tol: float | None = None,
+               on_round: Callable[[int, DataFrame, DataFrame], tuple | None] | None = None,
+               start_round: int = 0) -> DataFrame:
     """Zero-fill HITS; returns ``id, authority, hub`` for every vertex.
 
     ``first="authority"``: each round ``authority = Aᵀ·hub``, then
@@ -52,29 +54,53 @@ def hits_power(graph: Graph, rounds: int, seed_hub: DataFrame | None = None,
 
     ``divisor=None`` divides every new vector by its own L2 norm (classic
     HITS). A number divides every half-step by that constant. ``normalize``
-    divides each final column by its L2 norm; with constant divisors this
-    equals per-step normalisation, which is what runs (it keeps magnitudes in
-    range over many rounds).
+    divides each final column by its L2 norm; the vector carried into the next
+    round is then also rescaled by its norm, which changes no normalised
+    result and keeps magnitudes in range over many rounds. ``tol`` stops early
+    once no score of the second vector moves by more than ``tol`` (normalised
+    runs only).
+
+    ``on_round(r, authority, hub)`` sees the vectors after each round (``id, v``
+    tables) and may return stored copies to continue from; a job that stores
+    them can later resume with ``start_round = r`` and those copies as seeds,
+    continuing from the same stored values as an unbroken run.
     """
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
     ones = graph.degrees.select("id", F.lit(1.0).alias("v"))
-    per_step_norm = divisor is None or normalize
-    order = ["authority", "hub"] if first == "authority" else ["hub", "authority"]
+    t1, t2 = ("authority", "hub") if first == "authority" else ("hub", "authority")
     current = {"authority": seed_authority if seed_authority is not None else ones,
                "hub": seed_hub if seed_hub is not None else ones}
-    for r in range(1, rounds + 1):
-        for target in order:
-            source = "hub" if target == "authority" else "authority"
-            raw = materialize(_step(graph, current[source], target))
-            if per_step_norm:
-                norm = l2_norms(raw, ["v"])["v"]
-                current[target] = scale(raw, {"v": norm})
-            else:
-                current[target] = scale(raw, {"v": divisor})
+    previous = None
+    for r in range(start_round + 1, rounds + 1):
+        if divisor is None:
+            for target in (t1, t2):
+                raw = materialize(_step(graph, current[_other(target)], target))
+                current[target] = scale(raw, l2_norms(raw, ["v"]))
+        else:
+            v1 = scale(_step(graph, current[t2], t1), {"v": divisor})
+            last = r == rounds or tol is not None or on_round is not None
+            v1 = materialize(v1) if last else v1
+            v2 = materialize(scale(_step(graph, v1, t2), {"v": divisor}))
+            current[t1] = v1
+            current[t2] = scale(v2, l2_norms(v2, ["v"])) if normalize else v2
         if on_round is not None:
-            on_round(r, current["authority"], current["hub"])
-    return _assemble(graph, current["authority"], current["hub"])
+            stored = on_round(r, current["authority"], current["hub"])
+            if stored is not None:
+                current["authority"], current["hub"] = stored
+        if tol is not None and normalize:
+            unit = scale(current[t2], l2_norms(current[t2], ["v"])) if divisor is None else current[t2]
+            if previous is not None and _max_change(previous, unit) <= tol:
+                break
+            previous = unit
+    out = _assemble(graph, current["authority"], current["hub"])
+    if normalize and divisor is not None:
+        out = scale(out, l2_norms(out, ["authority", "hub"]))
+    return out
+
+
+def _other(target: str) -> str:
+    return "hub" if target == "authority" else "authority"
 
 
 def _assemble(graph: Graph, authority: DataFrame, hub: DataFrame) -> DataFrame:
@@ -88,19 +114,23 @@ def _assemble(graph: Graph, authority: DataFrame, hub: DataFrame) -> DataFrame:
 def hits_keep_old(graph: Graph, rounds: int, seeds: DataFrame,
                   first: tuple[str, str], second: tuple[str, str],
                   divisor: Callable[[DataFrame, str], float],
-                  normalize: bool) -> DataFrame:
+                  normalize: bool,
+                  on_round: Callable[[int, DataFrame], DataFrame] | None = None,
+                  start_round: int = 0) -> DataFrame:
     """Two-slot HITS where vertices without messages keep their old value.
 
     ``seeds``: ``id, s1, s2`` for every vertex. ``first`` and ``second`` are
     ``(slot, direction)`` with direction ``"to_src"`` (``A·x``: a vertex with
     out-edges sums over its targets) or ``"to_dst"`` (``Aᵀ·x``). The updated
     slot reads the other slot; ``divisor(state, slot)`` gives the divisor of
-    that half-step from the state before it.
+    that half-step from the state before it. ``on_round(r, state)`` may store
+    the state after round ``r`` and return the table to continue from; a run
+    resumed with ``start_round = r`` and that state as ``seeds`` ends the same.
     """
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
     state = materialize(seeds.select("id", F.col("s1").cast("double"), F.col("s2").cast("double")))
-    for _ in range(rounds):
+    for r in range(start_round + 1, rounds + 1):
         for slot, direction in (first, second):
             other = "s2" if slot == "s1" else "s1"
             d = divisor(state, slot)
@@ -110,6 +140,8 @@ def hits_keep_old(graph: Graph, rounds: int, seeds: DataFrame,
             state = materialize(state.join(upd, "id", "left")
                                 .withColumn(slot, F.coalesce(F.col("_new"), F.col(slot)))
                                 .select("id", "s1", "s2"))
+        if on_round is not None:
+            state = on_round(r, state)
     if normalize:
         state = scale(state, l2_norms(state, ["s1", "s2"]))
     return state

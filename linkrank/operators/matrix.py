@@ -58,9 +58,9 @@ def cocitation_entries(wedges: DataFrame, heavy_src: DataFrame | None = None,
         left = (left.join(F.broadcast(hs), "u", "left")
                 .withColumn("salt", F.when(F.col("hot"), F.pmod(F.xxhash64("i"), F.lit(salt_buckets)))
                             .otherwise(F.lit(0)).cast("int")).drop("hot"))
+        salts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
         right = (right.join(F.broadcast(hs), "u", "left")
-                 .withColumn("salt", F.explode(F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-                                               .otherwise(F.array(F.lit(0)))).cast("int")).drop("hot"))
+                 .select("u", "j", "wj", F.explode(salts).alias("salt")))
         keys = ["u", "salt"]
     else:
         keys = ["u"]
