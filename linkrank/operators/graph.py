@@ -60,9 +60,11 @@ def out_degrees(wedges: DataFrame) -> DataFrame:
 
 
 def graph_counts(deg: DataFrame) -> dict:
-    """Vertex count and edge count from a degree table (one small aggregation)."""
-    row = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("out_degree").alias("e")).first()
-    return {"vertices": int(row["n"]), "edges": int(row["e"] or 0)}
+    """Vertex and edge counts and the largest degrees, in one small aggregation."""
+    row = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("out_degree").alias("e"),
+                  F.max("in_degree").alias("mi"), F.max("out_degree").alias("mo")).first()
+    return {"vertices": int(row["n"]), "edges": int(row["e"] or 0),
+            "max_in": int(row["mi"] or 0), "max_out": int(row["mo"] or 0)}
 
 
 def _neighbor_lists(wedges: DataFrame, deg: DataFrame, key: str, other: str) -> DataFrame:

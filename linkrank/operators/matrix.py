@@ -165,18 +165,35 @@ def top_singular_values(graph: Graph, thresholds: list[int], rtol: float = 1e-10
         zz = z.select("id", *[F.col(n).alias(f"z_{n}") for n in live])
         s = state.join(zz, "id", "left").fillna(0.0, subset=[f"z_{n}" for n in live])
         s = materialize(s)
-        arow = s.agg(*[F.sum(F.col(f"c_{n}") * F.col(f"z_{n}")).alias(n) for n in live]).first()
-        alpha = {n: float(arow[n] or 0.0) for n in live}
+        # One pass for all inner products; the residual norm follows by algebra:
+        # ‖z − αc − βp‖² = z·z + α²c·c + β²p·p − 2αz·c − 2βz·p + 2αβc·p.
+        sums = s.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{n}_{k}")
+                       for n in live
+                       for k, (a, b) in {"zz": (f"z_{n}", f"z_{n}"), "zc": (f"z_{n}", f"c_{n}"),
+                                         "zp": (f"z_{n}", f"p_{n}"), "cc": (f"c_{n}", f"c_{n}"),
+                                         "pp": (f"p_{n}", f"p_{n}"), "cp": (f"c_{n}", f"p_{n}")}.items()]
+                     ).first()
+        alpha, beta, tiny = {}, {}, set()
+        for n in live:
+            g = {k: float(sums[f"{n}_{k}"] or 0.0) for k in ("zz", "zc", "zp", "cc", "pp", "cp")}
+            a = g["zc"]
+            b_prev = betas[n][-1] if betas[n] else 0.0
+            r2 = (g["zz"] + a * a * g["cc"] + b_prev * b_prev * g["pp"] - 2 * a * g["zc"]
+                  - 2 * b_prev * g["zp"] + 2 * a * b_prev * g["cp"])
+            alpha[n] = a
+            # Below this the residual is rounding noise: the Krylov space is invariant.
+            if r2 <= 1e-12 * max(g["zz"], 1e-300):
+                tiny.add(n)
+                r2 = 0.0
+            beta[n] = math.sqrt(max(r2, 0.0))
         resid = {n: (F.col(f"z_{n}") - F.lit(alpha[n]) * F.col(f"c_{n}")
                      - F.lit(betas[n][-1] if betas[n] else 0.0) * F.col(f"p_{n}")) for n in live}
-        brow = s.agg(*[F.sqrt(F.sum(resid[n] * resid[n])).alias(n) for n in live]).first()
-        beta = {n: float(brow[n] or 0.0) for n in live}
         done = set()
         for n in live:
             alphas[n].append(alpha[n])
             betas[n].append(beta[n])
             theta[n], bound = _ritz(alphas[n], betas[n])
-            if beta[n] <= 1e-13 * max(theta[n], 1e-300) or bound <= rtol * theta[n]:
+            if n in tiny or bound <= rtol * theta[n]:
                 done.add(n)
         active -= done
         cols = ["id"]

@@ -42,9 +42,9 @@ class Graph:
     heavy_src: DataFrame      # id, bounded by MAX_HEAVY_KEYS
     heavy_dst: DataFrame
     src_light: DataFrame      # edges with non-heavy src, partitioned by src
-    src_heavy: DataFrame      # edges with heavy src
+    src_heavy: DataFrame | None   # edges with heavy src (None when there are none)
     dst_light: DataFrame      # edges with non-heavy dst, partitioned by dst
-    dst_heavy: DataFrame
+    dst_heavy: DataFrame | None
     has_levels: bool
 
     @classmethod
@@ -61,8 +61,12 @@ class Graph:
         deg = materialize(G.degrees(wedges))
         counts = G.graph_counts(deg)
         threshold = skew.heavy_threshold(counts["edges"], max_heavy_keys, min_heavy_edges)
-        heavy_src = materialize(skew.heavy_keys(deg, "out_degree", threshold))
-        heavy_dst = materialize(skew.heavy_keys(deg, "in_degree", threshold))
+        # Heavy-key sets are tiny (at most max_heavy_keys rows); skip them when
+        # no degree reaches the threshold.
+        heavy_src = materialize(skew.heavy_keys(deg, "out_degree", threshold)) \
+            if counts["max_out"] >= threshold else None
+        heavy_dst = materialize(skew.heavy_keys(deg, "in_degree", threshold)) \
+            if counts["max_in"] >= threshold else None
         cols = ["src", "dst", "weight"]
         base = wedges
         if levels:
@@ -71,8 +75,10 @@ class Graph:
             base = skew.lookup(base, d, "dst", "dst_degree", "degree", heavy_dst)
             base = base.withColumn("level", F.least("src_degree", "dst_degree"))
             cols.append("level")
-        flagged = skew.flag_heavy(skew.flag_heavy(base, heavy_src, "src", "src_is_heavy"),
-                                  heavy_dst, "dst", "dst_is_heavy")
+        flagged = base
+        for ids, key, flag in ((heavy_src, "src", "src_is_heavy"), (heavy_dst, "dst", "dst_is_heavy")):
+            flagged = skew.flag_heavy(flagged, ids, key, flag) if ids is not None \
+                else flagged.withColumn(flag, F.lit(False))
         if levels:
             flagged = materialize(flagged)
         p = shuffle_partitions(spark)
@@ -80,9 +86,18 @@ class Graph:
                                 .repartition(p, "src"))
         dst_light = materialize(flagged.filter(~F.col("dst_is_heavy")).select(*cols)
                                 .repartition(p, "dst"))
-        src_heavy = flagged.filter(F.col("src_is_heavy")).select(*cols)
-        dst_heavy = flagged.filter(F.col("dst_is_heavy")).select(*cols)
-        edges_out = flagged.select(*cols)
+        # Heavy-key edges keep the partitioning of the weighted pairs (hashed on
+        # the whole pair), so one hot page's edges are spread over all tasks.
+        src_heavy = dst_heavy = None
+        if heavy_src is not None:
+            src_heavy = materialize(flagged.filter(F.col("src_is_heavy")).select(*cols))
+        if heavy_dst is not None:
+            dst_heavy = materialize(flagged.filter(F.col("dst_is_heavy")).select(*cols))
+        if heavy_src is None:
+            heavy_src = spark.createDataFrame([], "id long")
+        if heavy_dst is None:
+            heavy_dst = spark.createDataFrame([], "id long")
+        edges_out = src_light.unionByName(src_heavy) if src_heavy is not None else src_light
         return cls(spark, edges_out, deg, counts["vertices"], counts["edges"],
                    heavy_src, heavy_dst, src_light, src_heavy, dst_light, dst_heavy, levels)
 
@@ -107,11 +122,12 @@ class Graph:
                 exprs.append(value.alias(c))
             return joined.select(F.col(target).alias("id"), *exprs)
 
-        light_msgs = messages(light.join(vec, key))
-        heavy_vec = vec.join(F.broadcast(heavy_ids.select(F.col("id").alias(key))), key, "left_semi")
-        heavy_msgs = messages(heavy_part.join(F.broadcast(heavy_vec), key))
-        return (light_msgs.unionByName(heavy_msgs)
-                .groupBy("id").agg(*[F.sum(c).alias(c) for c in cols]))
+        msgs = messages(light.join(vec, key))
+        if heavy_part is not None:
+            # At most MAX_HEAVY_KEYS vector rows: a bounded broadcast.
+            heavy_vec = vec.join(F.broadcast(heavy_ids.select(F.col("id").alias(key))), key, "left_semi")
+            msgs = msgs.unionByName(messages(heavy_part.join(F.broadcast(heavy_vec), key)))
+        return msgs.groupBy("id").agg(*[F.sum(c).alias(c) for c in cols])
 
     def sum_to_dst(self, x: DataFrame, cols: list[str],
                    masks: dict[str, Column] | None = None) -> DataFrame:

@@ -53,7 +53,7 @@ def lookup(edges: DataFrame, table: DataFrame, key: str, out_col: str, value_col
     join splits oversized partitions at run time.
     """
     values = table.select(F.col("id").alias(key), F.col(value_col).alias(out_col))
-    if heavy is None:
+    if heavy is None or heavy.isEmpty():
         return edges.join(values, key, "left")
     hk = heavy.select(F.col("id").alias(key))
     heavy_edges = edges.join(F.broadcast(hk), key, "left_semi")

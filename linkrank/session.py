@@ -77,11 +77,20 @@ def work_path(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage with a reliable checkpoint.
 
-    The result keeps its partitioning, so later joins on the same key do not
-    shuffle it again.
+    The checkpoint is planned without adaptive execution, because only then
+    does the checkpointed table remember its hash partitioning; later joins and
+    aggregations on the same key then need no shuffle of it. Plans built on
+    top of it still run adaptively.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, previous)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
