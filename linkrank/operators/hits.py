@@ -255,21 +255,22 @@ def hits_until_converged(graph: Graph, tol: float = 1e-10, max_rounds: int = 200
     graph.require_edges("HITS")
     ones = graph.degrees.select("id", F.lit(1.0 / math.sqrt(graph.n_vertices)).alias("v"))
     auth_prev, hub = None, ones
-    last_change = None
+    changes: list[float] = []
     for _ in range(max_rounds):
         raw_a = materialize(graph.sum_to_dst(hub, ["v"]))
         auth = scale(raw_a, l2_norms(raw_a, ["v"]))
         raw_h = materialize(graph.sum_to_src(auth, ["v"]))
         hub_new = scale(raw_h, l2_norms(raw_h, ["v"]))
-        change = _max_change(auth_prev, auth) if auth_prev is not None else float("inf")
+        if auth_prev is not None:
+            changes.append(_max_change(auth_prev, auth))
         auth_prev, hub = auth, hub_new
-        if change == 0.0:
+        if changes and changes[-1] <= tol * 1e-3:
             break
-        if last_change is not None and change < last_change:
-            ratio = change / last_change
-            if change * ratio / max(1.0 - ratio, 1e-12) < tol:
+        if len(changes) >= 3 and 0 < changes[-1] < changes[-2]:
+            # Geometric convergence: the remaining error is about change·r/(1−r).
+            ratio = changes[-1] / changes[-2]
+            if changes[-1] * ratio / (1.0 - ratio) < tol:
                 break
-        last_change = change
     return _assemble(graph, auth_prev, hub)
 
 
