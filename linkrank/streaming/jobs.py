@@ -125,7 +125,7 @@ def maintain_degrees(stream: DataFrame, table_dir: str, checkpoint: str) -> None
         if old is not None and old[0] is not None and old[1] is not None:
             out += [(old[0], 0, -1), (old[1], -1, 0)]
         src, dst = newest["src"], newest["dst"]
-        valid = pd.notna(src) and pd.notna(dst)
+        valid = bool(newest["ok"])
         if valid:
             out += [(int(src), 0, 1), (int(dst), 1, 0)]
         state.update((int(src) if valid else None, int(dst) if valid else None,
@@ -133,7 +133,10 @@ def maintain_degrees(stream: DataFrame, table_dir: str, checkpoint: str) -> None
         if out:
             yield pd.DataFrame(out, columns=["id", "d_in", "d_out"])
 
-    deltas = (stream.select("link_id", "src", "dst", "ingested_at")
+    # Ids travel without nulls (plus a flag), so pandas keeps them as exact int64.
+    ok = F.col("src").isNotNull() & F.col("dst").isNotNull()
+    deltas = (stream.select("link_id", F.coalesce("src", F.lit(0)).alias("src"),
+                            F.coalesce("dst", F.lit(0)).alias("dst"), ok.alias("ok"), "ingested_at")
               .groupBy("link_id")
               .applyInPandasWithState(edge_deltas, DELTA_SCHEMA, EDGE_STATE_SCHEMA, "append",
                                       GroupStateTimeout.NoTimeout))
