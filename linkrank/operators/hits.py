@@ -81,9 +81,15 @@ def hits_power(graph: Graph, rounds: int, seed_hub: DataFrame | None = None,
             v1 = scale(_step(graph, current[t2], t1), {"v": divisor})
             last = r == rounds or tol is not None or on_round is not None
             v1 = materialize(v1) if last else v1
-            v2 = materialize(scale(_step(graph, v1, t2), {"v": divisor}))
+            v2 = scale(_step(graph, v1, t2), {"v": divisor})
             current[t1] = v1
-            current[t2] = scale(v2, l2_norms(v2, ["v"])) if normalize else v2
+            if last or r % 2 == 0:
+                # Checkpoint (and rescale) every second round: two rounds per plan
+                # halve the jobs, and two rounds cannot leave double range.
+                v2 = materialize(v2)
+                current[t2] = scale(v2, l2_norms(v2, ["v"])) if normalize else v2
+            else:
+                current[t2] = v2
         if on_round is not None:
             stored = on_round(r, current["authority"], current["hub"])
             if stored is not None:

@@ -27,13 +27,19 @@ def latest_link_records(links: DataFrame, columns: list[str] | None = None) -> D
     picks a well-defined row.
     """
     cols = columns or [c for c in CLEAN_COLUMNS if c in links.columns]
-    payload = [c for c in cols if c != "link_id"]
-    if "ingested_at" not in payload:
-        payload.append("ingested_at")
-    latest = (links
-              .groupBy("link_id")
-              .agg(F.max_by(F.struct(*payload), F.col("ingested_at")).alias("r")))
-    return latest.select("link_id", *[F.col(f"r.{c}").alias(c) for c in payload if c in cols])
+    payload = [c for c in cols if c not in ("link_id", "ingested_at")]
+    types = dict(links.dtypes)
+    if all(types[c] in ("bigint", "int", "double", "timestamp", "date", "boolean") for c in payload):
+        # Fixed-width values keep the aggregation hash-based, with a map-side
+        # partial step; the tied rows at the latest ingested_at are identical.
+        aggs = [F.max_by(c, "ingested_at").alias(c) for c in payload]
+    else:
+        aggs = [F.max_by(F.struct(*payload), "ingested_at").alias("r")]
+    latest = links.groupBy("link_id").agg(F.max("ingested_at").alias("ingested_at"), *aggs)
+    if "r" in latest.columns:
+        latest = latest.select("link_id", "ingested_at", *[F.col(f"r.{c}").alias(c) for c in payload])
+    return latest.select("link_id", *[c for c in cols if c != "link_id"]) if "ingested_at" in cols \
+        else latest.select("link_id", *payload, "ingested_at")
 
 
 def has_endpoints() -> F.Column:
