@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linkrank.operators import hits as H
 from linkrank.operators.propagate import Graph
-from linkrank.session import work_path
+from linkrank.session import path_exists, work_path
 from linkrank.sources.edge_text import parse_edge_lines
 from linkrank.sources.links import has_endpoints, latest_link_records
 from linkrank.sources.tables import table_path
@@ -163,68 +163,29 @@ def stream_degree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_degrees(spark, f"{base}/degrees")
 
 
-# -- hourly counts with late data -------------------------------------------------------
+# -- windowed counts with late data ---------------------------------------------------------
 
 def _on_time(df: DataFrame) -> DataFrame:
     delay_ok = F.col("ingested_at") <= F.col("crawled_at") + F.expr(f"INTERVAL {LATENESS_ALLOWANCE}")
     return df.filter(has_endpoints() & F.col("crawled_at").isNotNull() & delay_ok)
 
 
-def hourly_link_counts(stream: DataFrame) -> DataFrame:
-    """Links and linking pages per crawl hour, each hour emitted once when closed.
+def hourly_link_counts_batch(links: DataFrame) -> DataFrame:
+    """Links and linking pages per crawl hour, from the latest record of each link.
 
-    The watermark trails the latest ``crawled_at`` by the 7-day delivery
-    allowance; records later than that are dropped. Chained aggregations:
-    per (hour, page, link), then per (hour, page), then per hour.
+    A link counts when its latest record has both endpoints and a
+    ``crawled_at``, and was delivered at most 7 days after it.
     """
-    events = _on_time(stream).withWatermark("crawled_at", LATENESS_ALLOWANCE)
-    per_link = events.groupBy(F.window("crawled_at", "1 hour").alias("w"), "src", "link_id").count()
-    per_page = (per_link.groupBy(F.window(F.window_time("w"), "1 hour").alias("w"), "src")
-                .agg(F.count(F.lit(1)).alias("n")))
-    return (per_page.groupBy(F.window(F.window_time("w"), "1 hour").alias("w"))
-            .agg(F.sum("n").cast("long").alias("links"), F.count(F.lit(1)).cast("long").alias("linking_pages"))
-            .select(F.col("w.start").alias("window_start"), "links", "linking_pages"))
-
-
-def hourly_link_counts_batch(links: DataFrame) -> DataFrame:
-    """The same counts over a bounded table (used to close the hours still open
-    when a bounded input ends)."""
-    latest = _on_time(latest_link_records(links))
-    hour = F.date_trunc("hour", "crawled_at")
-    return (latest.groupBy(hour.alias("window_start"))
+    latest = _on_time(latest_link_records(links, ["link_id", "src", "dst", "crawled_at", "ingested_at"]))
+    return (latest.groupBy(F.date_trunc("hour", "crawled_at").alias("window_start"))
             .agg(F.count(F.lit(1)).cast("long").alias("links"),
                  F.countDistinct("src").cast("long").alias("linking_pages")))
 
 
-def stream_hourly_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts from the stream; at the end of the bounded input, hours the
-    watermark has not yet closed are closed from the same rows."""
-    base = work_path(spark, "hourly-stream")
-    source = table_path(data_dir, "links")
-    out = f"{base}/hours"
-    _run(hourly_link_counts(link_stream(spark, source)).writeStream.format("parquet")
-         .option("path", out).outputMode("append"), f"{base}/_checkpoint")
-    emitted = spark.read.schema("window_start timestamp, links long, linking_pages long").parquet(out)
-    rest = hourly_link_counts_batch(spark.read.schema(LINK_SCHEMA).parquet(source))
-    return emitted.unionByName(rest.join(emitted.select("window_start"), "window_start", "left_anti"))
-
-
-def late_link_report(stream: DataFrame) -> DataFrame:
-    """Per crawl day: links, links delivered more than 24 hours late, longest delay."""
-    events = (stream.filter(F.col("crawled_at").isNotNull())
-              .withWatermark("crawled_at", LATENESS_ALLOWANCE))
-    per_link = (events.groupBy(F.window("crawled_at", "1 day").alias("w"), "link_id")
-                .agg(F.max("ingested_at").alias("ingested_at"), F.max("crawled_at").alias("crawled_at")))
-    delay = (F.col("ingested_at").cast("double") - F.col("crawled_at").cast("double")) / 3600.0
-    return (per_link.groupBy(F.window(F.window_time("w"), "1 day").alias("w"))
-            .agg(F.count(F.lit(1)).cast("long").alias("links"),
-                 F.sum(F.when(delay > 24.0, 1).otherwise(0)).cast("long").alias("late_links"),
-                 F.max(delay).alias("max_delay_hours"))
-            .select(F.to_date(F.col("w.start")).alias("day"), "links", "late_links", "max_delay_hours"))
-
-
 def late_link_report_batch(links: DataFrame) -> DataFrame:
-    latest = latest_link_records(links).filter(F.col("crawled_at").isNotNull())
+    """Per crawl day: links, links delivered more than 24 hours late, longest delay in hours."""
+    latest = latest_link_records(links, ["link_id", "src", "dst", "crawled_at", "ingested_at"]) \
+        .filter(F.col("crawled_at").isNotNull())
     delay = (F.col("ingested_at").cast("double") - F.col("crawled_at").cast("double")) / 3600.0
     return (latest.groupBy(F.to_date("crawled_at").alias("day"))
             .agg(F.count(F.lit(1)).cast("long").alias("links"),
@@ -232,17 +193,93 @@ def late_link_report_batch(links: DataFrame) -> DataFrame:
                  F.max(delay).alias("max_delay_hours")))
 
 
+WINDOW_SCHEMAS = {
+    "hour": "window_start timestamp, links long, linking_pages long",
+    "day": "day date, links long, late_links long, max_delay_hours double",
+}
+
+
+def windowed_link_counts(stream: DataFrame, table_dir: str, checkpoint: str, unit: str,
+                         close_at_end: bool = False) -> None:
+    """Emit per-window link counts once each window is closed.
+
+    Each micro-batch upserts the latest record of its links into a log; the
+    watermark is the latest ``crawled_at`` seen minus the 7-day delivery
+    allowance. Windows ending at or before the watermark are closed: their
+    counts are computed once, from the latest record of every link that has a
+    record in them, and written to ``windows/batch_id=<n>``. Records later
+    than the allowance never count. ``close_at_end`` closes the remaining
+    windows after the last batch of a bounded input.
+    """
+    unit_sql = {"hour": "hour", "day": "day"}[unit]
+    key = "window_start" if unit == "hour" else "day"
+    measure = hourly_link_counts_batch if unit == "hour" else late_link_report_batch
+    spark = stream.sparkSession
+    log, out, marks = f"{table_dir}/updates", f"{table_dir}/windows", f"{table_dir}/watermarks"
+
+    def emitted(batch_id: int) -> DataFrame:
+        windows = spark.read.schema(WINDOW_SCHEMAS[unit] + ", batch_id long").parquet(out) \
+            if path_exists(spark, out) else spark.createDataFrame([], WINDOW_SCHEMAS[unit] + ", batch_id long")
+        return windows.filter(F.col("batch_id") < batch_id)
+
+    def close(batch_id: int, upto) -> None:
+        records = spark.read.schema(LINK_SCHEMA + ", batch_id long").parquet(log).filter(
+            F.col("batch_id") <= batch_id)
+        start = F.date_trunc(unit_sql, "crawled_at")
+        in_range = records.filter(F.col("crawled_at").isNotNull() & (start < F.lit(upto)) if upto is not None
+                                  else F.col("crawled_at").isNotNull())
+        links = records.join(in_range.select("link_id").distinct(), "link_id", "left_semi").drop("batch_id")
+        counts = measure(links)
+        window_start = F.col(key).cast("timestamp")
+        if upto is not None:
+            counts = counts.filter(window_start < F.lit(upto))
+        done = emitted(batch_id).select(key)
+        (counts.join(done, key, "left_anti")
+         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_link_records(batch)
+        latest.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        seen = latest.agg(F.max("crawled_at")).first()[0]
+        if path_exists(spark, marks):
+            prior = (spark.read.schema("max_crawled timestamp, batch_id long").parquet(marks)
+                     .filter(F.col("batch_id") < batch_id).agg(F.max("max_crawled")).first()[0])
+            seen = max([t for t in (seen, prior) if t is not None], default=None)
+        spark.createDataFrame([(seen,)], "max_crawled timestamp").write.mode("overwrite").parquet(
+            f"{marks}/batch_id={batch_id}")
+        if seen is not None:
+            wm = spark.sql(f"SELECT date_trunc('{unit_sql}', timestamp'{seen.isoformat(sep=' ')}' "
+                           f"- INTERVAL {LATENESS_ALLOWANCE} - INTERVAL 1 {unit_sql}) AS w").first()[0]
+            close(batch_id, wm)
+
+    _run(stream.writeStream.foreachBatch(process), checkpoint)
+    if close_at_end and path_exists(spark, log):
+        last = spark.read.schema(LINK_SCHEMA + ", batch_id long").parquet(log).agg(F.max("batch_id")).first()[0]
+        close(int(last) + 1, None)
+
+
+def read_windows(spark: SparkSession, table_dir: str, unit: str) -> DataFrame:
+    out = f"{table_dir}/windows"
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], WINDOW_SCHEMAS[unit])
+    return spark.read.schema(WINDOW_SCHEMAS[unit] + ", batch_id long").parquet(out).drop("batch_id")
+
+
+def stream_hourly_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts of the link stream, each hour emitted once when closed; the
+    bounded input's remaining hours are closed at its end."""
+    base = work_path(spark, "hourly-stream")
+    windowed_link_counts(link_stream(spark, table_path(data_dir, "links")), base, f"{base}/_checkpoint",
+                         "hour", close_at_end=True)
+    return read_windows(spark, base, "hour")
+
+
 def stream_late_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily lateness from the stream; days still open at the end of the bounded
-    input are closed from the same rows."""
+    """Daily delivery lateness of the link stream, each day emitted once when closed."""
     base = work_path(spark, "late-stream")
-    source = table_path(data_dir, "links")
-    out = f"{base}/days"
-    _run(late_link_report(link_stream(spark, source)).writeStream.format("parquet")
-         .option("path", out).outputMode("append"), f"{base}/_checkpoint")
-    emitted = spark.read.schema("day date, links long, late_links long, max_delay_hours double").parquet(out)
-    rest = late_link_report_batch(spark.read.schema(LINK_SCHEMA).parquet(source))
-    return emitted.unionByName(rest.join(emitted.select("day"), "day", "left_anti"))
+    windowed_link_counts(link_stream(spark, table_path(data_dir, "links")), base, f"{base}/_checkpoint",
+                         "day", close_at_end=True)
+    return read_windows(spark, base, "day")
 
 
 # -- edge-list files ------------------------------------------------------------------

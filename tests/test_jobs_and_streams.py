@@ -6,7 +6,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.jobs import edge_files as J
 from linkrank.jobs.state import RoundStore
@@ -130,20 +129,22 @@ def test_streamed_ingest_and_degrees_equal_batch(spark, data_root, scratch):
     assert_frames_match(S.read_degrees(spark, os.path.join(scratch, "deg")).toPandas(), deg)
 
 
-def test_hourly_counts_emit_closed_hours(spark, data_root, scratch):
-    data_dir = os.path.join(data_root, "sf0.001")
+def test_hourly_counts_emit_closed_hours_once(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "odd")
     landing = os.path.join(scratch, "landing")
     split_links(data_dir, landing, parts=3)
-    out = os.path.join(scratch, "hours")
-    S._run(S.hourly_link_counts(S.link_stream(spark, landing, max_files=1)).writeStream
-           .format("parquet").option("path", out).outputMode("append"), os.path.join(scratch, "ck"))
-    emitted = spark.read.parquet(out)
-    batch = S.hourly_link_counts_batch(spark.read.parquet(landing))
-    # Every emitted hour is final: it equals the batch count of that hour.
-    joined = emitted.join(batch.withColumnRenamed("links", "b_links")
-                          .withColumnRenamed("linking_pages", "b_pages"), "window_start")
-    assert joined.count() == emitted.count()
-    assert joined.filter((F.col("links") != F.col("b_links")) | (F.col("linking_pages") != F.col("b_pages"))).count() == 0
+    base = os.path.join(scratch, "hours")
+    S.windowed_link_counts(S.link_stream(spark, landing, max_files=1), base, os.path.join(scratch, "ck"), "hour")
+    emitted = S.read_windows(spark, base, "hour").toPandas()
+    batch = S.hourly_link_counts_batch(spark.read.parquet(landing)).toPandas()
+    # Hours closed while streaming are final and appear once.
+    assert len(emitted) > 0 and emitted["window_start"].is_unique
+    closed = batch[batch["window_start"].isin(emitted["window_start"])]
+    assert_frames_match(emitted, closed)
+    # Closing the rest at the end of the bounded input gives every hour.
+    S.windowed_link_counts(S.link_stream(spark, landing, max_files=1), base, os.path.join(scratch, "ck"),
+                           "hour", close_at_end=True)
+    assert_frames_match(S.read_windows(spark, base, "hour").toPandas(), batch)
 
 
 def test_approx_vertex_count_and_quantiles(spark, data_root):
@@ -171,3 +172,15 @@ def test_heavy_sources_bounds(spark, data_root):
     for v, est in listed.items():
         assert share[v] >= 0.005
         assert abs(est - share[v]) <= 0.1 * share[v]
+
+
+def test_spam_classifier_held_out_quality(spark, data_root, scratch):
+    from linkrank.plans.labels import train_spam_classifier
+    data_dir = os.path.join(data_root, "sf0.01")
+    probs, auc = train_spam_classifier(spark, data_dir, os.path.join(scratch, "model"))
+    assert auc >= 0.75
+    assert os.path.exists(os.path.join(scratch, "model", "quality.json"))
+    p = probs.toPandas()
+    assert p["node_id"].is_unique and p["spam_probability"].between(0, 1).all()
+    nodes = spark.read.parquet(os.path.join(data_dir, "nodes.parquet")).count()
+    assert len(p) == nodes
