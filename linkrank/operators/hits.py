@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators.matrix import pruned_singular_value, top_singular_value
 from linkrank.operators.propagate import EmptyGraphError, Graph, l2_norms, scale
-from linkrank.session import materialize
+from linkrank.session import materialize, materialize_observed
 
 
 def _vector(df: DataFrame, col: str) -> DataFrame:
@@ -75,8 +75,8 @@ def hits_power(graph: Graph, rounds: int, seed_hub: DataFrame | None = None,
     for r in range(start_round + 1, rounds + 1):
         if divisor is None:
             for target in (t1, t2):
-                raw = materialize(_step(graph, current[_other(target)], target))
-                current[target] = scale(raw, l2_norms(raw, ["v"]))
+                raw, m = materialize_observed(_step(graph, current[_other(target)], target), _sumsq())
+                current[target] = scale(raw, {"v": _root(m)})
         else:
             v1 = scale(_step(graph, current[t2], t1), {"v": divisor})
             last = r == rounds or tol is not None or on_round is not None
@@ -86,8 +86,8 @@ def hits_power(graph: Graph, rounds: int, seed_hub: DataFrame | None = None,
             if last or r % 2 == 0:
                 # Checkpoint (and rescale) every second round: two rounds per plan
                 # halve the jobs, and two rounds cannot leave double range.
-                v2 = materialize(v2)
-                current[t2] = scale(v2, l2_norms(v2, ["v"])) if normalize else v2
+                v2, m = materialize_observed(v2, _sumsq())
+                current[t2] = scale(v2, {"v": _root(m)}) if normalize else v2
             else:
                 current[t2] = v2
         if on_round is not None:
@@ -105,6 +105,14 @@ def hits_power(graph: Graph, rounds: int, seed_hub: DataFrame | None = None,
     return out
 
 
+def _sumsq() -> dict:
+    return {"ss": F.sum(F.col("v") * F.col("v"))}
+
+
+def _root(metrics: dict) -> float:
+    return math.sqrt(metrics.get("ss") or 0.0)
+
+
 def _other(target: str) -> str:
     return "hub" if target == "authority" else "authority"
 
@@ -128,26 +136,30 @@ def hits_keep_old(graph: Graph, rounds: int, seeds: DataFrame,
     ``seeds``: ``id, s1, s2`` for every vertex. ``first`` and ``second`` are
     ``(slot, direction)`` with direction ``"to_src"`` (``A·x``: a vertex with
     out-edges sums over its targets) or ``"to_dst"`` (``Aᵀ·x``). The updated
-    slot reads the other slot; ``divisor(state, slot)`` gives the divisor of
-    that half-step from the state before it. ``on_round(r, state)`` may store
+    slot reads the other slot; ``divisor(sumsq, slot)`` gives the divisor of
+    that half-step from the sums of squares of both slots before it (gathered
+    while the state is checkpointed). ``on_round(r, state)`` may store
     the state after round ``r`` and return the table to continue from; a run
     resumed with ``start_round = r`` and that state as ``seeds`` ends the same.
     """
     if rounds < 1:
         raise ValueError("rounds must be at least 1")
-    state = materialize(seeds.select("id", F.col("s1").cast("double"), F.col("s2").cast("double")))
+    norms = {"s1": F.sum(F.col("s1") * F.col("s1")), "s2": F.sum(F.col("s2") * F.col("s2"))}
+    state, sq = materialize_observed(
+        seeds.select("id", F.col("s1").cast("double"), F.col("s2").cast("double")), norms)
     for r in range(start_round + 1, rounds + 1):
         for slot, direction in (first, second):
             other = "s2" if slot == "s1" else "s1"
-            d = divisor(state, slot)
+            d = divisor(sq, slot)
             x = state.select("id", F.col(other).alias("v"))
             msgs = graph.sum_to_src(x, ["v"]) if direction == "to_src" else graph.sum_to_dst(x, ["v"])
             upd = msgs.select("id", (F.col("v") / F.lit(d)).alias("_new"))
-            state = materialize(state.join(upd, "id", "left")
-                                .withColumn(slot, F.coalesce(F.col("_new"), F.col(slot)))
-                                .select("id", "s1", "s2"))
+            state, sq = materialize_observed(state.join(upd, "id", "left")
+                                             .withColumn(slot, F.coalesce(F.col("_new"), F.col(slot)))
+                                             .select("id", "s1", "s2"), norms)
         if on_round is not None:
             state = on_round(r, state)
+            sq = {k: v ** 2 for k, v in l2_norms(state, ["s1", "s2"]).items()}
     if normalize:
         state = scale(state, l2_norms(state, ["s1", "s2"]))
     return state
@@ -218,7 +230,7 @@ def hits_spectral_as_written(graph: Graph, rounds: int, threshold: int,
     seeds = graph.degrees.select("id", (F.col("in_degree") * c).alias("s1"),
                                  (F.col("out_degree") * c).alias("s2"))
     return hits_keep_old(graph, rounds, seeds, ("s1", "to_src"), ("s2", "to_dst"),
-                         lambda state, slot: st, normalize=True)
+                         lambda sumsq, slot: st, normalize=True)
 
 
 def hits_classic_as_written(graph: Graph, rounds: int) -> DataFrame:
@@ -230,8 +242,8 @@ def hits_classic_as_written(graph: Graph, rounds: int) -> DataFrame:
     """
     seeds = graph.degrees.select("id", F.col("out_degree").alias("s1"), F.col("in_degree").alias("s2"))
 
-    def norm_of(state: DataFrame, slot: str) -> float:
-        n = l2_norms(state, [slot])[slot]
+    def norm_of(sumsq: dict, slot: str) -> float:
+        n = math.sqrt(sumsq.get(slot) or 0.0)
         return n if n else float("nan")
 
     return hits_keep_old(graph, rounds, seeds, ("s1", "to_src"), ("s2", "to_dst"),
@@ -248,7 +260,7 @@ def hits_library_as_written(graph: Graph, rounds: int = 10) -> DataFrame:
     lam = top_singular_value(graph) ** 2
     seeds = graph.degrees.select("id", F.lit(1.0).alias("s1"), F.lit(1.0).alias("s2"))
     return hits_keep_old(graph, rounds, seeds, ("s1", "to_dst"), ("s2", "to_dst"),
-                         lambda state, slot: lam, normalize=False)
+                         lambda sumsq, slot: lam, normalize=False)
 
 
 def hits_until_converged(graph: Graph, tol: float = 1e-10, max_rounds: int = 2000) -> DataFrame:

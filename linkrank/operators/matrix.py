@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.propagate import EmptyGraphError, Graph
-from linkrank.session import materialize
+from linkrank.session import materialize, materialize_observed
 
 
 def adjacency_rows(wedges: DataFrame, transposed: bool = False) -> DataFrame:
@@ -164,18 +164,18 @@ def top_singular_values(graph: Graph, thresholds: list[int], rtol: float = 1e-10
         z = graph.sum_to_dst(y, live, masks)
         zz = z.select("id", *[F.col(n).alias(f"z_{n}") for n in live])
         s = state.join(zz, "id", "left").fillna(0.0, subset=[f"z_{n}" for n in live])
-        s = materialize(s)
-        # One pass for all inner products; the residual norm follows by algebra:
+        # All inner products are gathered while the state is checkpointed; the
+        # residual norm follows by algebra:
         # ‖z − αc − βp‖² = z·z + α²c·c + β²p·p − 2αz·c − 2βz·p + 2αβc·p.
-        sums = s.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"{n}_{k}")
-                       for n in live
-                       for k, (a, b) in {"zz": (f"z_{n}", f"z_{n}"), "zc": (f"z_{n}", f"c_{n}"),
-                                         "zp": (f"z_{n}", f"p_{n}"), "cc": (f"c_{n}", f"c_{n}"),
-                                         "pp": (f"p_{n}", f"p_{n}"), "cp": (f"c_{n}", f"p_{n}")}.items()]
-                     ).first()
+        s, sums = materialize_observed(s, {
+            f"{n}_{k}": F.sum(F.col(a) * F.col(b))
+            for n in live
+            for k, (a, b) in {"zz": (f"z_{n}", f"z_{n}"), "zc": (f"z_{n}", f"c_{n}"),
+                              "zp": (f"z_{n}", f"p_{n}"), "cc": (f"c_{n}", f"c_{n}"),
+                              "pp": (f"p_{n}", f"p_{n}"), "cp": (f"c_{n}", f"p_{n}")}.items()})
         alpha, beta, tiny = {}, {}, set()
         for n in live:
-            g = {k: float(sums[f"{n}_{k}"] or 0.0) for k in ("zz", "zc", "zp", "cc", "pp", "cp")}
+            g = {k: float(sums.get(f"{n}_{k}") or 0.0) for k in ("zz", "zc", "zp", "cc", "pp", "cp")}
             a = g["zc"]
             b_prev = betas[n][-1] if betas[n] else 0.0
             r2 = (g["zz"] + a * a * g["cc"] + b_prev * b_prev * g["pp"] - 2 * a * g["zc"]

@@ -7,7 +7,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Settings every job of this library expects; AQE re-plans joins and coalesces
 # small shuffles at run time, and timestamps are read and written as UTC.
@@ -93,6 +93,19 @@ def materialize(df: DataFrame) -> DataFrame:
         spark.conf.set(key, previous)
 
 
+def materialize_observed(df: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and compute aggregate ``metrics`` (a norm, a largest
+    change) over the checkpointed rows.
+
+    The aggregation reads the checkpoint, not the plan behind it. (Gathering
+    the metrics inside the checkpoint job with an ``Observation`` was measured
+    slower in the ranking loops, because each result waits on the listener bus.)
+    """
+    out = materialize(df)
+    row = out.agg(*[expr.alias(name) for name, expr in metrics.items()]).first()
+    return out, row.asDict()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
