@@ -57,8 +57,8 @@ def hits_power(graph: Graph, rounds: int, seed_hub: DataFrame | None = None,
     divides each final column by its L2 norm; the vector carried into the next
     round is then also rescaled by its norm, which changes no normalised
     result and keeps magnitudes in range over many rounds. ``tol`` stops early
-    once no score of the second vector moves by more than ``tol`` (normalised
-    runs only).
+    once no score of the second vector, scaled to unit length, moves by more
+    than ``tol`` in a round; ``rounds`` is then an upper bound.
 
     ``on_round(r, authority, hub)`` sees the vectors after each round (``id, v``
     tables) and may return stored copies to continue from; a job that stores
@@ -94,8 +94,11 @@ def hits_power(graph: Graph, rounds: int, seed_hub: DataFrame | None = None,
             stored = on_round(r, current["authority"], current["hub"])
             if stored is not None:
                 current["authority"], current["hub"] = stored
-        if tol is not None and normalize:
-            unit = scale(current[t2], l2_norms(current[t2], ["v"])) if divisor is None else current[t2]
+        if tol is not None:
+            # Compare directions: the carried vector is already unit length unless
+            # constant divisors run without normalisation.
+            unit = current[t2] if (divisor is None or normalize) else \
+                scale(current[t2], l2_norms(current[t2], ["v"]))
             if previous is not None and _max_change(previous, unit) <= tol:
                 break
             previous = unit
@@ -187,11 +190,16 @@ def hits_spectral(graph: Graph, rounds: int, threshold: int, normalize: bool = T
                       divisor=st, normalize=normalize)
 
 
-def hits_classic(graph: Graph, rounds: int) -> DataFrame:
-    """Degree seeds; hub step first; each new vector divided by its own norm."""
+def hits_classic(graph: Graph, rounds: int, tol: float | None = None) -> DataFrame:
+    """Degree seeds; hub step first; each new vector divided by its own norm.
+
+    Dividing every new vector by its norm leaves the same unit vectors as
+    dividing only the final ones, so this runs with rescaling at checkpoints
+    (every second round) instead of a norm job per half-step.
+    """
     return hits_power(graph, rounds, seed_authority=_seed(graph, "in_degree"),
-                      seed_hub=_seed(graph, "out_degree"), first="hub", divisor=None,
-                      normalize=False)
+                      seed_hub=_seed(graph, "out_degree"), first="hub", divisor=1.0,
+                      normalize=True, tol=tol)
 
 
 def hits_sqrt_n(graph: Graph, rounds: int = 30) -> DataFrame:

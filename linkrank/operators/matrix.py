@@ -89,7 +89,7 @@ def top_cocited_pairs(graph: Graph, k: int = 100) -> DataFrame:
     """
     w = graph.edges.select("src", "dst", "weight")
     maxw = w.groupBy(F.col("src").alias("id")).agg(F.max("weight").alias("maxw"))
-    from linkrank.operators.skew import lookup
+    from linkrank.operators.skew import broadcast_if_small, lookup
     bounds = materialize(lookup(w, maxw, "src", "maxw", "maxw", graph.heavy_src)
                          .groupBy(F.col("dst").alias("id"))
                          .agg(F.sum(F.col("weight") * F.col("maxw")).alias("b")))
@@ -100,7 +100,7 @@ def top_cocited_pairs(graph: Graph, k: int = 100) -> DataFrame:
     tau = max(int(start), 1)
     while True:
         cand = bounds.filter(F.col("b") >= tau).select("id")
-        sub = w.join(F.broadcast(cand.withColumnRenamed("id", "dst")), "dst", "left_semi") \
+        sub = w.join(broadcast_if_small(cand.withColumnRenamed("id", "dst")), "dst", "left_semi") \
             if tau > 1 else w
         entries = cocitation_entries(sub, graph.heavy_src, upper_only=True)
         top = materialize(entries.orderBy(F.col("value").desc(), "i", "j").limit(k))

@@ -37,20 +37,25 @@ def frequent_items(df: DataFrame, col: str, k: int) -> DataFrame:
 
     Per partition at most ``k`` counters; the merged counters undercount each
     key by at most ``n/(k+1)`` where ``n`` is the number of non-null values.
+    The same pass also counts the rows: the row with a null ``key`` holds ``n``.
     """
     field = df.schema[col].dataType.simpleString()
 
     # Defined inside so that it ships to the Python workers by value.
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
-            counts = summary.add(batch[col].dropna().value_counts(), fill_value=0).astype("int64")
+            values = batch[col].dropna()
+            rows += len(values)
+            counts = summary.add(values.value_counts(), fill_value=0).astype("int64")
             if len(counts) > k:
                 # Misra–Gries step: subtract the (k+1)-th largest count, keep positives.
                 cut = counts.nlargest(k + 1).iloc[-1]
                 counts = counts[counts > cut] - cut
             summary = counts
         yield pd.DataFrame({"key": summary.index.to_numpy(), "count": summary.to_numpy(dtype="int64")})
+        yield pd.DataFrame({"key": pd.array([None], dtype="Int64"), "count": [rows]})
 
     partial = df.select(col).mapInPandas(summarize, f"key {field}, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))

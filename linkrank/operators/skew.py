@@ -37,6 +37,16 @@ def heavy_keys(deg: DataFrame, column: str, threshold: int) -> DataFrame:
     return deg.filter(F.col(column) >= threshold).select("id")
 
 
+# Largest row count a table may have to be broadcast after its size is checked.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows (counted);
+    otherwise ``df`` unchanged, so the join shuffles instead."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def flag_heavy(edges: DataFrame, heavy: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``edges[key]`` is a heavy key (broadcast lookup)."""
     marks = heavy.select(F.col("id").alias(key), F.lit(True).alias(flag))

@@ -22,10 +22,8 @@ def approx_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct pages (HLL++, within about 1%) and the exact edge count."""
     e = materialize(links_edges(spark, data_dir))
     ends = e.select(F.explode(F.array("src", "dst")).alias("id"))
-    est = approx_distinct(ends, "id")
-    edges = e.agg(F.count(F.lit(1)).alias("edges"))
-    return est.crossJoin(edges).select(F.col("estimate").alias("vertices_estimate"),
-                                       F.col("edges").cast("long"))
+    estimate = approx_distinct(ends, "id").first()["estimate"]
+    return spark.createDataFrame([(float(estimate), e.count())], "vertices_estimate double, edges long")
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +49,9 @@ def approx_heavy_sources(spark: SparkSession, data_dir: str,
     """
     rows = read_links(spark, data_dir, ["src", "dst"]).filter(
         F.col("src").isNotNull() & F.col("dst").isNotNull())
-    summary = frequent_items(rows, "src", counters)
-    total = rows.agg(F.count(F.lit(1)).alias("n"))
-    return (summary.crossJoin(total)
-            .select(F.col("key").alias("id"), (F.col("count") / F.col("n")).alias("share"))
+    # The merged summary has at most `counters` rows per partition plus one total.
+    summary = materialize(frequent_items(rows, "src", counters))
+    total = summary.filter(F.col("key").isNull()).first()["count"] or 0
+    return (summary.filter(F.col("key").isNotNull())
+            .select(F.col("key").alias("id"), (F.col("count") / F.lit(max(total, 1))).alias("share"))
             .filter(F.col("share") >= 0.75 * share))

@@ -63,11 +63,10 @@ def vertex_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact vertex, edge and distinct-pair counts."""
     w = materialize(G.weighted_edges(links_edges(spark, data_dir)))
-    pairs = w.agg(F.count(F.lit(1)).alias("pairs"), F.sum("weight").alias("edges"))
-    verts = G.vertices(w).agg(F.count(F.lit(1)).alias("vertices"))
-    return verts.crossJoin(pairs).select(
-        F.col("vertices").cast("long"), F.coalesce(F.col("edges"), F.lit(0)).cast("long").alias("edges"),
-        F.col("pairs").cast("long"))
+    pairs = w.agg(F.count(F.lit(1)).alias("pairs"), F.sum("weight").alias("edges")).first()
+    vertices = G.vertices(w).count()
+    return spark.createDataFrame([(vertices, int(pairs["edges"] or 0), int(pairs["pairs"]))],
+                                 "vertices long, edges long, pairs long")
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,7 +285,7 @@ def normalize_prior_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             .when(F.coalesce(F.col(norm), F.lit(0.0)) == 0, F.lit(0.0)) \
             .otherwise(F.col(col) / F.col(norm))
 
-    return (prior.join(F.broadcast(norms), "as_of")
+    return (prior.join(norms, "as_of")
             .select("node_id", "as_of", unit("authority", "na").alias("authority"),
                     unit("hub", "nh").alias("hub")))
 
@@ -410,7 +409,7 @@ def weekly_hits_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     norms = scored.groupBy("week_start").agg(
         F.sqrt(F.sum(F.col("authority") ** 2)).alias("na"), F.sqrt(F.sum(F.col("hub") ** 2)).alias("nh"))
     safe = lambda c, n: F.when(F.col(n) > 0, F.col(c) / F.col(n)).otherwise(F.lit(0.0))
-    return (scored.join(F.broadcast(norms), "week_start")
+    return (scored.join(norms, "week_start")
             .select("week_start", "id", safe("authority", "na").alias("authority"),
                     safe("hub", "nh").alias("hub")))
 
