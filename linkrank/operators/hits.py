@@ -334,3 +334,65 @@ __all__ = [
     "hits_classic_as_written", "hits_library_as_written", "hits_until_converged",
     "convergence_trace",
 ]
+
+
+def hits_many(graph: Graph, runs: dict[str, dict],
+              on_done: Callable[[str, DataFrame], None]) -> None:
+    """Run several zero-fill, authority-first HITS runs in one loop.
+
+    ``runs`` maps a name to settings: ``seed_hub`` (Column over the degree
+    table, default 1), ``divisor`` (constant), ``rounds``, ``normalize`` and
+    ``tol`` (optional early stop on unit-length change). Every run is one
+    vector column, so each half-step joins the edges once for all runs. When a
+    run reaches its round count or converges, ``on_done(name, scores)`` gets
+    its ``id, authority, hub`` table.
+    """
+    names = list(runs)
+    cols = {n: f"v{i}" for i, n in enumerate(names)}
+    hub = materialize(graph.degrees.select(
+        "id", *[(runs[n].get("seed_hub", F.lit(1.0))).cast("double").alias(cols[n]) for n in names]))
+    active = {n for n in names if runs[n]["rounds"] >= 1}
+    previous_unit: dict[str, float] = {}
+    prev_hub = None
+    r = 0
+    while active:
+        r += 1
+        live = sorted(active, key=names.index)
+        lc = [cols[n] for n in live]
+        x = hub.select("id", *[(F.col(cols[n]) / F.lit(runs[n]["divisor"])).alias(cols[n]) for n in live])
+        # The authority vector stays a plan: it feeds this round's hub step and,
+        # for a run that ends here, its output.
+        auth = graph.sum_to_dst(x, lc)
+        y = auth.select("id", *[(F.col(cols[n]) / F.lit(runs[n]["divisor"])).alias(cols[n]) for n in live])
+        new_hub, sq = materialize_observed(graph.sum_to_src(y, lc), {c: F.sum(F.col(c) * F.col(c)) for c in lc})
+        norms = {n: math.sqrt(sq.get(cols[n]) or 0.0) for n in live}
+        done = set()
+        changes = {}
+        tol_runs = [n for n in live if runs[n].get("tol") is not None]
+        if tol_runs and prev_hub is not None:
+            j = new_hub.select("id", *[F.col(cols[n]).alias(f"n_{cols[n]}") for n in tol_runs]).join(
+                prev_hub.select("id", *[F.col(cols[n]).alias(f"o_{cols[n]}") for n in tol_runs]), "id", "full")
+            row = j.agg(*[F.max(F.abs(
+                F.coalesce(F.col(f"n_{cols[n]}"), F.lit(0.0)) / F.lit(norms[n] or 1.0)
+                - F.coalesce(F.col(f"o_{cols[n]}"), F.lit(0.0)) / F.lit(previous_unit.get(n) or 1.0)))
+                .alias(cols[n]) for n in tol_runs]).first()
+            changes = {n: float(row[cols[n]] or 0.0) for n in tol_runs}
+        for n in live:
+            if r >= runs[n]["rounds"] or (n in changes and changes[n] <= runs[n]["tol"]):
+                done.add(n)
+        for n in sorted(done, key=names.index):
+            c = cols[n]
+            scores = _assemble(graph, auth.select("id", F.col(c).alias("v")),
+                               new_hub.select("id", F.col(c).alias("v")))
+            if runs[n].get("normalize", True):
+                scores = scale(scores, l2_norms(scores, ["authority", "hub"]))
+            on_done(n, scores)
+        active -= done
+        # Normalised runs carry a unit-length hub into the next round; the
+        # others keep their exact magnitude.
+        keep = [n for n in live if n in active]
+        hub = new_hub.select("id", *[
+            (F.col(cols[n]) / F.lit(norms[n]) if runs[n].get("normalize", True) and norms[n] else F.col(cols[n]))
+            .alias(cols[n]) for n in keep])
+        prev_hub = new_hub
+        previous_unit = {n: norms[n] for n in keep}

@@ -243,3 +243,24 @@ def test_top_cocited_pairs_brute_force(spark):
                     if g[i, j] > 0), key=lambda t: (-t[0], t[1], t[2]))[:10]
     got = M.top_cocited_pairs(graph(spark, edges), 10).orderBy("rank").collect()
     assert [(r["cocitations"], r["i"], r["j"]) for r in got] == pairs
+
+
+def test_batched_runs_match_single_runs(spark):
+    from pyspark.sql import functions as F
+    g = graph(spark, random_edges(11))
+    sigma2 = M.pruned_singular_value(g, 2)
+    runs = {
+        "a": {"divisor": 3.0, "rounds": 4, "normalize": True},
+        "b": {"divisor": 5.0, "rounds": 2, "normalize": False},
+        "c": {"seed_hub": F.col("out_degree") * F.lit(0.5), "divisor": sigma2, "rounds": 30,
+              "normalize": True, "tol": 1e-6},
+    }
+    got = {}
+    H.hits_many(g, runs, lambda n, df: got.__setitem__(n, {r["id"]: r for r in df.collect()}))
+    for name, spec in runs.items():
+        seed = g.degrees.select("id", (spec.get("seed_hub", F.lit(1.0))).cast("double").alias("v"))
+        ref = H.hits_power(g, spec["rounds"], seed_hub=seed, divisor=spec["divisor"],
+                           normalize=spec["normalize"], tol=spec.get("tol")).collect()
+        for r in ref:
+            assert got[name][r["id"]]["authority"] == pytest.approx(r["authority"], rel=1e-9, abs=1e-300)
+            assert got[name][r["id"]]["hub"] == pytest.approx(r["hub"], rel=1e-9, abs=1e-300)
