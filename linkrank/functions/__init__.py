@@ -1,5 +1,6 @@
 """Column expressions shared by the operators (all JVM-side, no Python UDFs)."""
 
-from linkrank.functions.columns import parse_long, split_fields, strip_blanks, week_start
+from linkrank.functions.columns import (parse_long, split_fields, strip_blanks, utc_day, utc_hour_start,
+                                       week_start)
 
-__all__ = ["parse_long", "split_fields", "strip_blanks", "week_start"]
+__all__ = ["parse_long", "split_fields", "strip_blanks", "utc_day", "utc_hour_start", "week_start"]

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions.columns import week_start
 from linkrank.operators import graph as G
 from linkrank.operators import hits as H
 from linkrank.operators import matrix as M
@@ -394,7 +395,7 @@ def weekly_hits_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     keeps every week's direction, and each week is normalised at the end.
     """
     e = links_edges(spark, data_dir, ["crawled_at"]).filter(F.col("crawled_at").isNotNull())
-    e = e.withColumn("week_start", F.date_trunc("week", "crawled_at"))
+    e = e.withColumn("week_start", week_start(F.col("crawled_at")))
     keys = (e.select("week_start", F.col("src").alias("page"))
             .unionByName(e.select("week_start", F.col("dst").alias("page"))))
     ids = surrogate_ids(keys)

@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import datetime
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from linkrank.operators import hits as H
 from linkrank.operators.propagate import Graph
 from linkrank.session import path_exists, work_path
+from linkrank.functions.columns import utc_day, utc_hour_start
 from linkrank.sources.edge_text import parse_edge_lines
 from linkrank.sources.links import has_endpoints, latest_link_records
 from linkrank.sources.tables import table_path
@@ -35,6 +38,13 @@ LINK_SCHEMA = ("link_id long, src long, dst long, anchor string, "
                "crawled_at timestamp, ingested_at timestamp")
 LINE_SCHEMA = "line_id long, path string, line_no int, line string"
 LATENESS_ALLOWANCE = "7 days"
+ALLOWANCE_SECONDS = 7 * 86400
+
+
+def _to_epoch(ts) -> float:
+    """Seconds since the epoch of a timestamp collected from Spark (a naive
+    local datetime, which ``timestamp()`` converts back exactly)."""
+    return ts.timestamp()
 
 
 def parquet_stream(spark: SparkSession, source: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -177,7 +187,7 @@ def hourly_link_counts_batch(links: DataFrame) -> DataFrame:
     ``crawled_at``, and was delivered at most 7 days after it.
     """
     latest = _on_time(latest_link_records(links, ["link_id", "src", "dst", "crawled_at", "ingested_at"]))
-    return (latest.groupBy(F.date_trunc("hour", "crawled_at").alias("window_start"))
+    return (latest.groupBy(utc_hour_start(F.col("crawled_at")).alias("window_start"))
             .agg(F.count(F.lit(1)).cast("long").alias("links"),
                  F.countDistinct("src").cast("long").alias("linking_pages")))
 
@@ -187,7 +197,7 @@ def late_link_report_batch(links: DataFrame) -> DataFrame:
     latest = latest_link_records(links, ["link_id", "src", "dst", "crawled_at", "ingested_at"]) \
         .filter(F.col("crawled_at").isNotNull())
     delay = (F.col("ingested_at").cast("double") - F.col("crawled_at").cast("double")) / 3600.0
-    return (latest.groupBy(F.to_date("crawled_at").alias("day"))
+    return (latest.groupBy(utc_day(F.col("crawled_at")).alias("day"))
             .agg(F.count(F.lit(1)).cast("long").alias("links"),
                  F.sum(F.when(delay > 24.0, 1).otherwise(0)).cast("long").alias("late_links"),
                  F.max(delay).alias("max_delay_hours")))
@@ -211,7 +221,6 @@ def windowed_link_counts(stream: DataFrame, table_dir: str, checkpoint: str, uni
     than the allowance never count. ``close_at_end`` closes the remaining
     windows after the last batch of a bounded input.
     """
-    unit_sql = {"hour": "hour", "day": "day"}[unit]
     key = "window_start" if unit == "hour" else "day"
     measure = hourly_link_counts_batch if unit == "hour" else late_link_report_batch
     spark = stream.sparkSession
@@ -225,12 +234,13 @@ def windowed_link_counts(stream: DataFrame, table_dir: str, checkpoint: str, uni
     def close(batch_id: int, upto) -> None:
         records = spark.read.schema(LINK_SCHEMA + ", batch_id long").parquet(log).filter(
             F.col("batch_id") <= batch_id)
-        start = F.date_trunc(unit_sql, "crawled_at")
+        start = utc_hour_start(F.col("crawled_at")) if unit == "hour" else \
+            F.timestamp_seconds(F.unix_date(utc_day(F.col("crawled_at"))) * 86400)
         in_range = records.filter(F.col("crawled_at").isNotNull() & (start < F.lit(upto)) if upto is not None
                                   else F.col("crawled_at").isNotNull())
         links = records.join(in_range.select("link_id").distinct(), "link_id", "left_semi").drop("batch_id")
         counts = measure(links)
-        window_start = F.col(key).cast("timestamp")
+        window_start = F.col(key) if unit == "hour" else F.timestamp_seconds(F.unix_date(F.col(key)) * 86400)
         if upto is not None:
             counts = counts.filter(window_start < F.lit(upto))
         done = emitted(batch_id).select(key)
@@ -248,9 +258,10 @@ def windowed_link_counts(stream: DataFrame, table_dir: str, checkpoint: str, uni
         spark.createDataFrame([(seen,)], "max_crawled timestamp").write.mode("overwrite").parquet(
             f"{marks}/batch_id={batch_id}")
         if seen is not None:
-            wm = spark.sql(f"SELECT date_trunc('{unit_sql}', timestamp'{seen.isoformat(sep=' ')}' "
-                           f"- INTERVAL {LATENESS_ALLOWANCE} - INTERVAL 1 {unit_sql}) AS w").first()[0]
-            close(batch_id, wm)
+            # Windows ending at or before (latest crawl time − allowance) are closed.
+            size = 3600 if unit == "hour" else 86400
+            edge = int(_to_epoch(seen)) - ALLOWANCE_SECONDS - size
+            close(batch_id, datetime.datetime.fromtimestamp(edge - edge % size, datetime.timezone.utc))
 
     _run(stream.writeStream.foreachBatch(process), checkpoint)
     if close_at_end and path_exists(spark, log):

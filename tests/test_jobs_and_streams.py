@@ -6,6 +6,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from linkrank.jobs import edge_files as J
 from linkrank.jobs.state import RoundStore
@@ -184,3 +185,24 @@ def test_spam_classifier_held_out_quality(spark, data_root, scratch):
     assert p["node_id"].is_unique and p["spam_probability"].between(0, 1).all()
     nodes = spark.read.parquet(os.path.join(data_dir, "nodes.parquet")).count()
     assert len(p) == nodes
+
+
+def test_time_buckets_are_utc_whatever_the_session_zone(spark):
+    import datetime as dt
+
+    from linkrank.functions.columns import utc_day, utc_hour_start, week_start
+    ts = dt.datetime(2026, 9, 6, 23, 30, tzinfo=dt.timezone.utc)  # a Sunday evening in UTC
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = (spark.createDataFrame([(ts,)], "t timestamp")
+                   .select(F.unix_micros(week_start(F.col("t"))).alias("w"),
+                           F.unix_micros(utc_hour_start(F.col("t"))).alias("h"),
+                           F.unix_date(utc_day(F.col("t"))).alias("d")).first())
+            monday = dt.datetime(2026, 8, 31, tzinfo=dt.timezone.utc)
+            assert row["w"] == int(monday.timestamp()) * 1_000_000
+            assert row["h"] == int(dt.datetime(2026, 9, 6, 23, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+            assert row["d"] == (dt.date(2026, 9, 6) - dt.date(1970, 1, 1)).days
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
