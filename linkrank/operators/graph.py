@@ -133,3 +133,18 @@ def prune(deg: DataFrame, levels: DataFrame, threshold: int) -> tuple[DataFrame,
     kept_vertices = deg.filter(F.col("degree") >= threshold).select("id", "degree")
     kept_edges = levels.filter(F.col("level") >= threshold).select("src", "dst", "weight")
     return kept_vertices, kept_edges
+
+
+def triplets(edges: DataFrame, scores: DataFrame, columns: list[str]) -> DataFrame:
+    """Each edge with its endpoints' score columns, as ``src_<c>`` and ``dst_<c>``.
+
+    Uses the skew-aware lookup, so a page at the end of many edges does not
+    put all of them in one task.
+    """
+    from linkrank.operators.skew import lookup
+
+    out = edges
+    for c in columns:
+        out = lookup(out, scores, "src", f"src_{c}", c)
+        out = lookup(out, scores, "dst", f"dst_{c}", c)
+    return out

@@ -145,6 +145,11 @@ class Graph:
                                self.heavy_dst, masks)
 
 
+def seed_constant(graph: "Graph", value: float, cols: tuple[str, ...] = ("authority", "hub")) -> DataFrame:
+    """Every vertex with the same starting score in each column."""
+    return graph.degrees.select("id", *[F.lit(float(value)).alias(c) for c in cols])
+
+
 def l2_norms(x: DataFrame, cols: list[str]) -> dict[str, float]:
     """``√Σx²`` of each column, in one aggregation; nulls count as 0."""
     row = x.agg(*[F.sqrt(F.sum(F.col(c) * F.col(c))).alias(c) for c in cols]).first()

@@ -206,3 +206,23 @@ def test_time_buckets_are_utc_whatever_the_session_zone(spark):
             assert row["d"] == (dt.date(2026, 9, 6) - dt.date(1970, 1, 1)).days
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_strict_reader_and_command_line(spark, scratch):
+    from linkrank.jobs import cli
+    from linkrank.sources.edge_text import read_edge_list
+    good = os.path.join(scratch, "good")
+    os.makedirs(good)
+    with open(os.path.join(good, "a.txt"), "w") as f:
+        f.write("# made-up dump for the test\n1 2\n2 3\n3 1\n1 3\n")
+    assert sorted(tuple(r) for r in read_edge_list(spark, good).collect()) == [(1, 2), (1, 3), (2, 3), (3, 1)]
+    bad = os.path.join(scratch, "bad")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "b.txt"), "w") as f:
+        f.write("1 2\nnot-a-number 3\n")
+    with pytest.raises(Exception, match="malformed edge-list line"):
+        read_edge_list(spark, bad).collect()
+    assert sorted(tuple(r) for r in read_edge_list(spark, bad, strict=False).collect()) == [(1, 2)]
+    out = os.path.join(scratch, "out")
+    cli.main(["rank", "--input", good, "--output", out, "--threshold", "0", "--rounds", "2"])
+    assert len(spark.read.text(out).collect()) == 3
