@@ -336,36 +336,56 @@ def stream_edge_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 REFRESH_ROUNDS = 2
 
 
-def incremental_rank_refresh(spark: SparkSession, data_dir: str, rounds: int = REFRESH_ROUNDS) -> DataFrame:
-    """After each batch of new links, refresh hub and authority scores.
-
-    The edge table is upserted as in :func:`ingest_links`; then HITS runs a few
-    rounds on the current graph, seeded with the previous scores (at first,
-    each page's latest earlier hub score), and the refreshed scores are stored
-    per batch. Returns the scores after the last batch.
+def refresh_ranks(stream: DataFrame, base: str, seed_hub: DataFrame, rounds: int = REFRESH_ROUNDS) -> None:
+    """After each micro-batch of link records, refresh hub and authority scores.
+
+    The batch is upserted into the edge table under ``base`` (as in
+    :func:`ingest_links`); then HITS runs ``rounds`` rounds on the current graph,
+    seeded with the hub scores stored after the previous batch (``seed_hub``,
+    an ``id, v`` table, before the first; out-degrees when no earlier score
+    falls on the graph), and the scores are stored under ``scores/batch_id=<n>``.
+    A restarted job seeds from the latest stored batch.
     """
-    from linkrank.plans.common import latest_prior_scores
-
-    base = work_path(spark, "rank-refresh")
+    spark = stream.sparkSession
     table = f"{base}/edges"
-    prior = latest_prior_scores(spark, data_dir).select("id", F.coalesce("hub", F.lit(0.0)).alias("v"))
-    last = {"batch": None}
+
+    def latest_scores_before(batch_id: int):
+        if not path_exists(spark, f"{base}/scores"):
+            return None
+        ids = (spark.read.parquet(f"{base}/scores").filter(F.col("batch_id") < batch_id)
+               .agg(F.max("batch_id")).first()[0])
+        return None if ids is None else spark.read.parquet(f"{base}/scores/batch_id={ids}")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_link_records(batch)
-        latest.write.mode("overwrite").parquet(f"{table}/updates/batch_id={batch_id}")
+        latest_link_records(batch).write.mode("overwrite").parquet(f"{table}/updates/batch_id={batch_id}")
         graph = Graph.prepare(read_edge_table(spark, table).select("src", "dst"))
         if graph.n_edges == 0:
             return
-        if last["batch"] is None:
-            seed = prior
-        else:
-            seed = spark.read.parquet(f"{base}/scores/batch_id={last['batch']}").select(
-                "id", F.col("hub").alias("v"))
+        previous = latest_scores_before(batch_id)
+        seed = seed_hub if previous is None else previous.select("id", F.col("hub").alias("v"))
+        on_graph = graph.degrees.select("id").join(seed, "id")
+        if not on_graph.filter(F.col("v") > 0).limit(1).count():
+            # No earlier score falls on the current graph: start from out-degrees.
+            seed = graph.degrees.select("id", F.col("out_degree").cast("double").alias("v"))
         scores = H.hits_power(graph, rounds, seed_hub=seed, first="authority", divisor=1.0, normalize=True)
         scores.write.mode("overwrite").parquet(f"{base}/scores/batch_id={batch_id}")
-        last["batch"] = batch_id
 
-    _run(link_stream(spark, table_path(data_dir, "links")).writeStream.foreachBatch(refresh),
-         f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/scores/batch_id={last['batch']}")
+    _run(stream.writeStream.foreachBatch(refresh), f"{base}/_checkpoint")
+
+
+def latest_ranks(spark: SparkSession, base: str) -> DataFrame:
+    """The scores stored after the last refreshed batch."""
+    last = spark.read.parquet(f"{base}/scores").agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(f"{base}/scores/batch_id={last}")
+
+
+def incremental_rank_refresh(spark: SparkSession, data_dir: str, rounds: int = REFRESH_ROUNDS) -> DataFrame:
+    """Stream the link records, refreshing scores after each batch from the
+    previous scores (at first, each page's latest earlier hub score); return the
+    scores after the last batch."""
+    from linkrank.plans.common import latest_prior_scores
+
+    base = work_path(spark, "rank-refresh")
+    prior = latest_prior_scores(spark, data_dir).select("id", F.coalesce("hub", F.lit(0.0)).alias("v"))
+    refresh_ranks(link_stream(spark, table_path(data_dir, "links")), base, prior, rounds)
+    return latest_ranks(spark, base)

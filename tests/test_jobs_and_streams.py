@@ -226,3 +226,22 @@ def test_strict_reader_and_command_line(spark, scratch):
     out = os.path.join(scratch, "out")
     cli.main(["rank", "--input", good, "--output", out, "--threshold", "0", "--rounds", "2"])
     assert len(spark.read.text(out).collect()) == 3
+
+
+def test_incremental_refresh_scores_every_vertex(spark, data_root, scratch):
+    import numpy as np
+    data_dir = os.path.join(data_root, "sf0.001")
+    landing = os.path.join(scratch, "landing")
+    split_links(data_dir, landing, parts=3)
+    seed = spark.createDataFrame([], "id long, v double")
+    base = os.path.join(scratch, "refresh")
+    S.refresh_ranks(S.link_stream(spark, landing, max_files=1), base, seed)
+    scores = S.latest_ranks(spark, base).toPandas()
+    vertices = link_graph.vertex_degrees(spark, data_dir).toPandas()
+    assert set(scores["id"]) == set(vertices["id"])
+    assert (scores[["authority", "hub"]] >= 0).all().all()
+    assert np.linalg.norm(scores["hub"]) == pytest.approx(1.0)
+    # A restart with nothing new leaves the stored scores as they were.
+    S.refresh_ranks(S.link_stream(spark, landing, max_files=1), base, seed)
+    again = S.latest_ranks(spark, base).toPandas()
+    assert_frames_match(again, scores)
