@@ -8,7 +8,7 @@ two loops:
   vertices with out-edges a hub) and each half-step is one join and one
   partially aggregated sum. Divisors are either constants or the norm of each
   new vector.
-* :func:`hits_keep_old` — the arithmetic of the original applications: two
+* :func:`hits_keep_old` — two-slot arithmetic: two
   slots ``s1, s2`` per vertex, and a vertex that receives no message keeps its
   old value, so the state is dense and every half-step also joins the state.
 
@@ -226,7 +226,7 @@ def hits_library(graph: Graph, rounds: int = 10) -> DataFrame:
 
 def hits_spectral_as_written(graph: Graph, rounds: int, threshold: int,
                              sigma_t: float | None = None) -> DataFrame:
-    """The original spectral application's arithmetic, columns ``s1, s2``.
+    """Two-slot spectral HITS with stale values kept, columns ``s1, s2``.
 
     Seeds ``s1 = in/(√N·σt)``, ``s2 = out/(√N·σt)``; each round every vertex with
     an out-edge gets ``s1 = A·s2/σt``, then every vertex with an in-edge gets
@@ -242,7 +242,7 @@ def hits_spectral_as_written(graph: Graph, rounds: int, threshold: int,
 
 
 def hits_classic_as_written(graph: Graph, rounds: int) -> DataFrame:
-    """The original classic application's arithmetic, columns ``s1, s2``.
+    """Two-slot classic HITS dividing by the previous slot norm, columns ``s1, s2``.
 
     Seeds ``s1 = out``, ``s2 = in``. Each half-step divides by the L2 norm of
     the slot before its update; vertices without messages keep their value;

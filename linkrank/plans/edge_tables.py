@@ -47,10 +47,10 @@ def pagerank_scores(edges: DataFrame, tol: float = 1e-4) -> DataFrame:
 
 
 def spectral_as_written(edges: DataFrame, rounds: int, threshold: int) -> DataFrame:
-    """The original spectral application's two-slot arithmetic (``s1, s2``)."""
+    """Two-slot spectral HITS with stale values kept (``s1, s2``; see ``hits_spectral_as_written``)."""
     return H.hits_spectral_as_written(Graph.prepare(edges, levels=True), rounds, threshold)
 
 
 def classic_as_written(edges: DataFrame, rounds: int) -> DataFrame:
-    """The original classic application's two-slot arithmetic (``s1, s2``)."""
+    """Two-slot classic HITS dividing by the previous slot norm (``s1, s2``)."""
     return H.hits_classic_as_written(Graph.prepare(edges), rounds)

@@ -143,7 +143,7 @@ def hits_spectral_unnormalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hits_spectral_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spectral HITS with the original application's two-slot, keep-old arithmetic."""
+    """Two-slot spectral HITS: s1 sums over out-links, s2 over in-links, stale values kept."""
     g = link_graph(spark, data_dir, levels=True)
     return H.hits_spectral_as_written(g, SPECTRAL_ROUNDS, PRUNE_THRESHOLD)
 
@@ -154,7 +154,7 @@ def hits_classic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hits_classic_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classic HITS with the original arithmetic (norm of the previous slot)."""
+    """Two-slot classic HITS: each half-step divides by the norm of the slot before it."""
     return H.hits_classic_as_written(link_graph(spark, data_dir), SPECTRAL_ROUNDS)
 
 
