@@ -342,15 +342,25 @@ def hits_many(graph: Graph, runs: dict[str, dict],
 
     ``runs`` maps a name to settings: ``seed_hub`` (Column over the degree
     table, default 1), ``divisor`` (constant), ``rounds``, ``normalize`` and
-    ``tol`` (optional early stop on unit-length change). Every run is one
-    vector column, so each half-step joins the edges once for all runs. When a
-    run reaches its round count or converges, ``on_done(name, scores)`` gets
-    its ``id, authority, hub`` table.
+    ``tol`` (optional early stop on unit-length change). ``hub_first=True``
+    runs hub-first classic HITS from in-degree authority seeds: its first hub
+    is ``A·in_degree``, and each round reports the hub computed before the
+    round's authority. Every run is one vector column, so each half-step joins
+    the edges once for all runs. When a run reaches its round count or
+    converges, ``on_done(name, scores)`` gets its ``id, authority, hub`` table.
     """
     names = list(runs)
     cols = {n: f"v{i}" for i, n in enumerate(names)}
-    hub = materialize(graph.degrees.select(
-        "id", *[(runs[n].get("seed_hub", F.lit(1.0))).cast("double").alias(cols[n]) for n in names]))
+    hub = graph.degrees.select(
+        "id", *[(runs[n].get("seed_hub", F.lit(1.0))).cast("double").alias(cols[n]) for n in names])
+    first = [n for n in names if runs[n].get("hub_first")]
+    if first:
+        indeg = graph.degrees.select("id", *[F.col("in_degree").cast("double").alias(cols[n]) for n in first])
+        h1 = graph.sum_to_src(indeg, [cols[n] for n in first])
+        hub = (hub.drop(*[cols[n] for n in first]).join(h1, "id", "left")
+               .select("id", *[F.coalesce(F.col(cols[n]), F.lit(0.0)).alias(cols[n]) for n in names]))
+    hub = materialize(hub)
+    earlier = hub
     active = {n for n in names if runs[n]["rounds"] >= 1}
     previous_unit: dict[str, float] = {}
     prev_hub = None
@@ -382,8 +392,9 @@ def hits_many(graph: Graph, runs: dict[str, dict],
                 done.add(n)
         for n in sorted(done, key=names.index):
             c = cols[n]
+            reported_hub = earlier if runs[n].get("hub_first") else new_hub
             scores = _assemble(graph, auth.select("id", F.col(c).alias("v")),
-                               new_hub.select("id", F.col(c).alias("v")))
+                               reported_hub.select("id", F.col(c).alias("v")))
             if runs[n].get("normalize", True):
                 scores = scale(scores, l2_norms(scores, ["authority", "hub"]))
             on_done(n, scores)
@@ -395,4 +406,5 @@ def hits_many(graph: Graph, runs: dict[str, dict],
             (F.col(cols[n]) / F.lit(norms[n]) if runs[n].get("normalize", True) and norms[n] else F.col(cols[n]))
             .alias(cols[n]) for n in keep])
         prev_hub = new_hub
+        earlier = hub
         previous_unit = {n: norms[n] for n in keep}

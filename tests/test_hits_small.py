@@ -264,3 +264,15 @@ def test_batched_runs_match_single_runs(spark):
         for r in ref:
             assert got[name][r["id"]]["authority"] == pytest.approx(r["authority"], rel=1e-9, abs=1e-300)
             assert got[name][r["id"]]["hub"] == pytest.approx(r["hub"], rel=1e-9, abs=1e-300)
+
+
+def test_batched_classic_matches_classic(spark):
+    g = graph(spark, random_edges(13))
+    got = {}
+    H.hits_many(g, {"c1": {"hub_first": True, "divisor": 1.0, "rounds": 1, "normalize": True},
+                    "c4": {"hub_first": True, "divisor": 1.0, "rounds": 4, "normalize": True}},
+                lambda n, df: got.__setitem__(n, {r["id"]: r for r in df.collect()}))
+    for name, rounds in (("c1", 1), ("c4", 4)):
+        for r in H.hits_classic(g, rounds).collect():
+            assert got[name][r["id"]]["authority"] == pytest.approx(r["authority"], rel=1e-9, abs=1e-15)
+            assert got[name][r["id"]]["hub"] == pytest.approx(r["hub"], rel=1e-9, abs=1e-15)
