@@ -276,3 +276,24 @@ def test_batched_classic_matches_classic(spark):
         for r in H.hits_classic(g, rounds).collect():
             assert got[name][r["id"]]["authority"] == pytest.approx(r["authority"], rel=1e-9, abs=1e-15)
             assert got[name][r["id"]]["hub"] == pytest.approx(r["hub"], rel=1e-9, abs=1e-15)
+
+
+def test_levels_with_heavy_keys_match_brute_force(spark):
+    # Made-up graph with one page emitting many links and one receiving many.
+    edges = [(0, i) for i in range(2, 60)] + [(i, 1) for i in range(2, 40)] + random_edges(17)
+    g = graph(spark, edges, levels=True, max_heavy_keys=10, min_heavy_edges=1)
+    assert g.src_heavy is not None and g.dst_heavy is not None
+    deg = {}
+    for s, d in edges:
+        deg[s] = deg.get(s, 0) + 1
+        deg[d] = deg.get(d, 0) + 1
+    got = {(r["src"], r["dst"]): (r["weight"], r["level"]) for r in g.edges.collect()}
+    pairs = {}
+    for s, d in edges:
+        pairs[(s, d)] = pairs.get((s, d), 0) + 1
+    assert got == {k: (w, min(deg[k[0]], deg[k[1]])) for k, w in pairs.items()}
+    ids, a = dense(edges)
+    dv = a.sum(0) + a.sum(1)
+    keep = dv >= 5
+    expected = np.linalg.svd(a * np.outer(keep, keep), compute_uv=False)[0]
+    assert M.pruned_singular_value(g, 5) == pytest.approx(expected, rel=1e-8)
