@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,9 @@ from linkrank.session import checkpoint_dir
 
 WIDTH = 4
 PERCENT = 85
-# Documents of a region that are compared with all others of it; beyond, a pivot is taken.
-FEW = 12
+# Open documents of a region that are compared with all others of it; with more, a pivot
+# is taken. The second number holds once regions are differences from a pivot.
+FEW = (12, 100)
 # Documents looked at to find frequent shingles. They only set the order of shingles,
 # on which speed depends but no result.
 SAMPLE_DOCS = 20_000
@@ -64,7 +66,9 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
 
 def _first(items: np.ndarray, frequent: np.ndarray, n: int) -> np.ndarray:
     """The first ``n`` of sorted shingles, frequent ones last."""
-    last = np.isin(items, frequent, assume_unique=True)
+    if not len(frequent):
+        return items[:n]
+    last = frequent[np.minimum(np.searchsorted(frequent, items), len(frequent) - 1)] == items
     return np.concatenate([items[~last][:n], items[last]])[:n]
 
 
@@ -107,16 +111,17 @@ def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, items array<long>")
 
 
-def _pairs(rows: DataFrame, few: int) -> DataFrame:
-    """``a, b, pivot`` to compare, from ``key, doc, open``: open documents still need partners."""
+def _pairs(rows: DataFrame, few: int, percent: int) -> DataFrame:
+    """``a, b, pivot`` to compare, from ``key, doc, n, open``: open documents still need partners."""
     regions = rows.groupBy("key").agg(
         F.count("*").alias("size"), F.count_if("open").alias("n_open"),
         F.min(F.when(F.col("open"), F.col("doc"))).alias("pivot"),
     ).filter("size > 1 and n_open > 0").drop("size")
     shared = _saved(rows.join(regions, "key"))
     small = shared.filter(F.col("n_open") <= few)
-    partners = small.filter("open").select("key", F.col("doc").alias("other"))
-    compared = small.join(partners, "key").filter("doc > other or (doc < other and not open)").select(
+    partners = small.filter("open").select("key", F.col("doc").alias("other"), F.col("n").alias("other_n"))
+    compared = small.join(partners, "key").filter("doc > other or (doc < other and not open)").filter(
+        100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")).select(
         F.greatest("doc", "other").alias("a"), F.least("doc", "other").alias("b"), F.lit(False).alias("pivot"))
     large = shared.filter((F.col("n_open") > few) & (F.col("doc") != F.col("pivot"))).select(
         F.col("doc").alias("a"), F.col("pivot").alias("b"), F.lit(True).alias("pivot"))
@@ -124,7 +129,7 @@ def _pairs(rows: DataFrame, few: int) -> DataFrame:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame, frequent, percent: int) -> DataFrame:
-    """``a, b, linked, keys``: whether two documents link, and for pivots the next regions of ``a``."""
+    """``a, b, n, linked, keys``: whether two documents link, and for pivots the next regions of ``a``."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b"))
 
@@ -149,14 +154,14 @@ def _compare(pairs: DataFrame, sets: DataFrame, frequent, percent: int) -> DataF
                 linked.append(100 * common >= percent * (len(x) + len(y) - common))
                 keys.append(regions(x, y, b) if pivot else x[:0])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), _lists(keys)],
-                ["a", "b", "linked", "keys"])
+                [batch.column("a"), batch.column("b"), pc.list_value_length(left).cast(pa.int64()),
+                 pa.array(linked, pa.bool_()), _lists(keys)], ["a", "b", "n", "linked", "keys"])
 
     return both.select("a", "b", "pivot", "items_a", "items_b").mapInArrow(
-        run, "a long, b long, linked boolean, keys array<long>")
+        run, "a long, b long, n long, linked boolean, keys array<long>")
 
 
-def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, few: int = FEW) -> DataFrame:
+def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, few: tuple[int, int] = FEW) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document with an id."""
     docs = docs.filter(F.col("doc_id").isNotNull())
     context = docs.sparkSession.sparkContext
@@ -167,10 +172,10 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     members = signed.select("doc_id", *same).join(distinct, same, "left")
     # Every set once: the rows of the documents that stand for theirs.
     rows = (signed.join(distinct.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
-            .select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"), F.lit(True).alias("open")))
+            .select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"), "n", F.lit(True).alias("open")))
     sets, links = None, []
     for level in range(LAST_ROUND + 1):
-        pairs = _saved(_pairs(rows, few if level < LAST_ROUND else 1 << 62))
+        pairs = _saved(_pairs(rows, few[level > 0] if level < LAST_ROUND else 1 << 62, percent))
         if pairs.isEmpty():
             break
         if sets is None:
@@ -180,7 +185,7 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                 broadcast_if_small(_saved(needed)), "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]))
         compared = _saved(_compare(pairs, sets, frequent, percent))
         links.append(compared.filter("linked").select("a", "b"))
-        rows = compared.select(F.explode("keys").alias("key"), F.col("a").alias("doc"), (~F.col("linked")).alias("open"))
+        rows = compared.select(F.explode("keys").alias("key"), F.col("a").alias("doc"), "n", (~F.col("linked")).alias("open"))
     if not links:
         return members.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("doc", "doc_id").alias("component_id"))
     found = links[0]

@@ -50,7 +50,7 @@ def corpus():
     return {i * 7 + 3: t for i, t in enumerate(texts)}
 
 
-@pytest.mark.parametrize("few,width,percent", [(12, 4, 85), (3, 5, 80)])
+@pytest.mark.parametrize("few,width,percent", [((12, 100), 4, 85), ((3, 9), 5, 80)])
 def test_groups_match_all_pairs(spark, few, width, percent, monkeypatch):
     monkeypatch.setattr(J, "FREQUENT_IN_SAMPLE", 30)
     texts = corpus()
