@@ -21,11 +21,11 @@ with nothing; rows that share a ``doc_id`` count as one document.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +38,13 @@ WIDTH = 4
 PERCENT = 85
 # Open documents of a region that are compared with all others of it; with more, a pivot
 # is taken. The second number holds once regions are differences from a pivot.
-FEW = (12, 100)
+FEW = (3, 100)
 # Documents looked at to find frequent shingles. They only set the order of shingles,
 # on which speed depends but no result.
-SAMPLE_DOCS = 20_000
-FREQUENT_IN_SAMPLE = 20
+SAMPLE_DOCS = 5_000
+FREQUENT_IN_SAMPLE = 5
 # After so many rounds the regions left are compared in full.
-LAST_ROUND = 12
+LAST_ROUND = 3
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -64,6 +64,17 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
 
 
+def _packed(items: np.ndarray) -> bytes:
+    """The upper 48 bits of sorted hashes; enough to compare two sets, and smaller to move."""
+    return np.ascontiguousarray((items >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6]).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.reshape(-1).view(np.uint64)
+
+
 def _first(items: np.ndarray, frequent: np.ndarray, n: int) -> np.ndarray:
     """The first ``n`` of sorted shingles, frequent ones last."""
     if not len(frequent):
@@ -106,9 +117,10 @@ def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), _lists(list(_sets(batch.column("text"), width)))], ["doc_id", "items"])
+                [batch.column("doc_id"), pa.array(map(_packed, _sets(batch.column("text"), width)), pa.binary())],
+                ["doc_id", "items"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, items array<long>")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, items binary")
 
 
 def _pairs(rows: DataFrame, few: int, percent: int) -> DataFrame:
@@ -133,28 +145,32 @@ def _compare(pairs: DataFrame, sets: DataFrame, frequent, percent: int) -> DataF
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b"))
 
+    def first(items: np.ndarray, n: int) -> np.ndarray:
+        return _first(items, frequent.value >> np.uint64(16), n)
+
     def regions(a: np.ndarray, b: np.ndarray, pivot: int) -> np.ndarray:
         lacking = len(a) * (100 - percent) // 100
         added = np.setdiff1d(a, b, assume_unique=True)
-        out = [mix(_first(added, frequent.value, lacking + 1) ^ mix(np.array([2 * pivot], np.uint64)))]
+        out = [mix(first(added, lacking + 1) ^ mix(np.array([2 * pivot], np.uint64)))]
         if len(added) <= lacking:
             # Nearly all of it lies in the pivot: what it lacks tells it apart too.
             missing = np.setdiff1d(b, a, assume_unique=True)
             most = len(a) * (100 - percent) // percent + 1
-            out.append(mix(_first(missing, frequent.value, most) ^ mix(np.array([2 * pivot + 1], np.uint64))))
+            out.append(mix(first(missing, most) ^ mix(np.array([2 * pivot + 1], np.uint64))))
         return np.concatenate(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked, keys = [], []
+            sizes, linked, keys = [], [], []
             left, right = batch.column("items_a"), batch.column("items_b")
             for i, (b, pivot) in enumerate(zip(batch.column("b").to_pylist(), batch.column("pivot").to_pylist())):
-                x, y = (side[i].values.to_numpy().view(np.uint64) for side in (left, right))
+                x, y = (_unpacked(side[i].as_py()) for side in (left, right))
                 common = len(x) + len(y) - len(np.union1d(x, y))
+                sizes.append(len(x))
                 linked.append(100 * common >= percent * (len(x) + len(y) - common))
                 keys.append(regions(x, y, b) if pivot else x[:0])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pc.list_value_length(left).cast(pa.int64()),
+                [batch.column("a"), batch.column("b"), pa.array(sizes, pa.int64()),
                  pa.array(linked, pa.bool_()), _lists(keys)], ["a", "b", "n", "linked", "keys"])
 
     return both.select("a", "b", "pivot", "items_a", "items_b").mapInArrow(
@@ -182,8 +198,11 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
             # Later rounds compare only documents that this one does.
             needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
             sets = _saved(_shingle_sets(docs.select("doc_id", "text").join(
-                broadcast_if_small(_saved(needed)), "doc_id", "left_semi"), width).dropDuplicates(["doc_id"]))
+                broadcast_if_small(_saved(needed)), "doc_id", "left_semi"), width))
         compared = _saved(_compare(pairs, sets, frequent, percent))
+        # Shuffle files of this round go once the driver drops its plans.
+        gc.collect()
+        context._jvm.System.gc()
         links.append(compared.filter("linked").select("a", "b"))
         rows = compared.select(F.explode("keys").alias("key"), F.col("a").alias("doc"), "n", (~F.col("linked")).alias("open"))
     if not links:

@@ -36,6 +36,14 @@ def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """``document, code`` of every word, and the distinct words that the codes stand for."""
+    split = pc.utf8_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+    coded = split.flatten().dictionary_encode()
+    documents = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy())
+    return documents, coded.indices.to_numpy(), coded.dictionary.to_pylist()
+
+
 class Encoder:
     """Encodes batches of texts to arrays of unsigned 32-bit ids."""
 
