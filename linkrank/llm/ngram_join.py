@@ -48,9 +48,16 @@ LAST_ROUND = 3
 
 
 def _saved(df: DataFrame) -> DataFrame:
-    """Cut the lineage in the shared checkpoint folder; joins before it may split skewed keys."""
+    """Cut the lineage in the shared checkpoint folder; joins before it may split skewed keys.
+
+    Spark deletes shuffle files when the driver collects its garbage. Asking for that here
+    keeps the disk to what one step needs.
+    """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    saved = df.checkpoint()
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return saved
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -200,9 +207,6 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
             sets = _saved(_shingle_sets(docs.select("doc_id", "text").join(
                 broadcast_if_small(_saved(needed)), "doc_id", "left_semi"), width))
         compared = _saved(_compare(pairs, sets, frequent, percent))
-        # Shuffle files of this round go once the driver drops its plans.
-        gc.collect()
-        context._jvm.System.gc()
         links.append(compared.filter("linked").select("a", "b"))
         rows = compared.select(F.explode("keys").alias("key"), F.col("a").alias("doc"), "n", (~F.col("linked")).alias("open"))
     if not links:
