@@ -48,16 +48,18 @@ LAST_ROUND = 3
 
 
 def _saved(df: DataFrame) -> DataFrame:
-    """Cut the lineage in the shared checkpoint folder; joins before it may split skewed keys.
+    """Cut the lineage in the shared checkpoint folder; joins before it may split skewed keys."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
 
-    Spark deletes shuffle files when the driver collects its garbage. Asking for that here
-    keeps the disk to what one step needs.
+def _free_shuffles(spark: SparkSession) -> None:
+    """Spark deletes shuffle files when the driver collects the plans that wrote them.
+
+    Asking for that after a step keeps the disk to what one step needs.
     """
-    checkpoint_dir(df.sparkSession)
-    saved = df.checkpoint()
     gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return saved
+    spark.sparkContext._jvm.System.gc()
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -137,6 +139,7 @@ def _pairs(rows: DataFrame, few: int, percent: int) -> DataFrame:
         F.min(F.when(F.col("open"), F.col("doc"))).alias("pivot"),
     ).filter("size > 1 and n_open > 0").drop("size")
     shared = _saved(rows.join(regions, "key"))
+    _free_shuffles(rows.sparkSession)
     small = shared.filter(F.col("n_open") <= few)
     partners = small.filter("open").select("key", F.col("doc").alias("other"), F.col("n").alias("other_n"))
     compared = small.join(partners, "key").filter("doc > other or (doc < other and not open)").filter(
@@ -199,6 +202,7 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     sets, links = None, []
     for level in range(LAST_ROUND + 1):
         pairs = _saved(_pairs(rows, few[level > 0] if level < LAST_ROUND else 1 << 62, percent))
+        _free_shuffles(docs.sparkSession)
         if pairs.isEmpty():
             break
         if sets is None:
@@ -207,6 +211,7 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
             sets = _saved(_shingle_sets(docs.select("doc_id", "text").join(
                 broadcast_if_small(_saved(needed)), "doc_id", "left_semi"), width))
         compared = _saved(_compare(pairs, sets, frequent, percent))
+        _free_shuffles(docs.sparkSession)
         links.append(compared.filter("linked").select("a", "b"))
         rows = compared.select(F.explode("keys").alias("key"), F.col("a").alias("doc"), "n", (~F.col("linked")).alias("open"))
     if not links:
