@@ -22,6 +22,7 @@ with nothing; rows that share a ``doc_id`` count as one document.
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,8 +59,10 @@ def _free_shuffles(spark: SparkSession) -> None:
 
     Asking for that after a step keeps the disk to what one step needs.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # the first collection frees the plans, the second what they referred to
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)  # deletion runs in the background
 
 
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -152,8 +155,9 @@ def _pairs(rows: DataFrame, few: int, percent: int) -> DataFrame:
 
 def _compare(pairs: DataFrame, sets: DataFrame, frequent, percent: int) -> DataFrame:
     """``a, b, n, linked, keys``: whether two documents link, and for pivots the next regions of ``a``."""
+    pivots = broadcast_if_small(pairs.select(F.col("b").alias("doc_id")).distinct())
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b"))
+            .join(sets.join(pivots, "doc_id", "left_semi").select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b"))
 
     def first(items: np.ndarray, n: int) -> np.ndarray:
         return _first(items, frequent.value >> np.uint64(16), n)
