@@ -14,8 +14,8 @@ threshold. Regions bring together all documents that could link:
   that differ from the pivot in some of the same shingles, added or missing. These
   differences open the regions of the next round.
 
-The work follows the number of documents, not of pairs, however large a group of near
-copies is. Equal sets are joined once. A null or empty text has no shingles and links
+Regions left after ``LAST_ROUND`` rounds are compared in full, so a very large family of
+near copies with many edits can cost as much as its pairs. Equal sets are joined once. A null or empty text has no shingles and links
 with nothing; rows that share a ``doc_id`` count as one document.
 """
 
