@@ -1,33 +1,32 @@
 """Exact Jaccard self-join of documents on word n-grams, in metric space.
 
 Two documents link when their shingle sets have a Jaccard similarity of at least a
-threshold. Regions bring together all documents that could link:
-
-* At first a region is a shingle. A document enters the regions of its first shingles,
-  in an order that puts frequent ones last; as many as a linked document can lack,
-  plus one. So linked documents meet at least once.
-* In a region with few documents that still need partners, these are compared with all
-  of the region.
-* A larger region takes one of its documents as pivot and measures every distance to
-  it. Documents within the threshold of the pivot are one component and needn't be
-  compared with each other. By the triangle inequality any other link joins documents
-  that differ from the pivot in some of the same shingles, added or missing. These
-  differences open the regions of the next round.
-
-Regions left after ``LAST_ROUND`` rounds are compared in full, so a very large family of
-near copies with many edits can cost as much as its pairs. Equal sets are joined once. A null or empty text has no shingles and links
-with nothing; rows that share a ``doc_id`` count as one document.
+threshold; the result names each document's component. Three steps find it:
+
+* Pivots create Voronoi regions: documents that share minima of their hashed shingles
+  meet, the smallest of them is their pivot, and each document goes to the pivot with
+  which it agrees most. One comparison per document joins most near copies.
+* Regions then bring together all documents that could still link. A region is a shingle,
+  and a document enters those of its first shingles, in an order that puts frequent ones
+  last: as many as a linked document can lack, plus one. Regions that lie in one
+  component, or hold the same documents as another, are left out.
+* Inside a region the numbers of shingles within fixed ranges of hashes are distances to
+  common pivots. By the triangle inequality two linked documents differ little in them,
+  so a window over sizes and these distances leaves few pairs. Each document is first
+  compared with its nearest one; what these links don't join is compared in full.
+
+Pairs are compared by their whole sets, so the windows cost no links. Equal sets are
+joined once. A null or empty text has no shingles and links with nothing; rows that share
+a ``doc_id`` count as one document.
 """
 
 from __future__ import annotations
 
-import gc
-import time
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
@@ -37,15 +36,16 @@ from linkrank.session import checkpoint_dir
 
 WIDTH = 4
 PERCENT = 85
-# Open documents of a region that are compared with all others of it; with more, a pivot
-# is taken. The second number holds once regions are differences from a pivot.
-FEW = (3, 100)
+# Hash functions whose minima choose a document's pivot; half of them must agree.
+MINIMA = 8
+# Ranges of hashes whose numbers of shingles are compared, a power of two.
+RANGES = 128
+# Documents of a region, or members of a pivot, that one task takes at once.
+BLOCK = 2_000
 # Documents looked at to find frequent shingles. They only set the order of shingles,
 # on which speed depends but no result.
 SAMPLE_DOCS = 5_000
 FREQUENT_IN_SAMPLE = 5
-# After so many rounds the regions left are compared in full.
-LAST_ROUND = 3
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -54,17 +54,6 @@ def _saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _free_shuffles(spark: SparkSession) -> None:
-    """Spark deletes shuffle files when the driver collects the plans that wrote them.
-
-    Asking for that after a step keeps the disk to what one step needs.
-    """
-    for _ in range(2):  # the first collection frees the plans, the second what they referred to
-        gc.collect()
-        spark.sparkContext._jvm.System.gc()
-        time.sleep(0.5)  # deletion runs in the background
-
-
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     for words in word_hashes(texts):
         yield np.unique(shingles(words, width))
@@ -101,131 +90,185 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for items in _sets(batch.column("text"), width):
-                yield pa.RecordBatch.from_arrays([pa.array(items.view(np.int64))], ["item"])
+            items, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *_sets(batch.column("text"), width)]),
+                                      return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(counts)], ["item", "n"])
 
-    counts = docs.sample(share, seed=1).select("text").mapInArrow(run, "item long").groupBy("item").count()
-    rows = counts.filter(F.col("count") >= FREQUENT_IN_SAMPLE).select("item").toArrow()
+    counts = docs.sample(share, seed=1).select("text").mapInArrow(run, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
+    rows = counts.filter(F.col("n") >= FREQUENT_IN_SAMPLE).select("item").toArrow()
     return np.sort(rows.column("item").to_numpy().view(np.uint64))
 
 
-def _signatures(docs: DataFrame, frequent, width: int, percent: int) -> DataFrame:
-    """``doc_id, n, low, high, keys``: set size, two digests of the set, first regions."""
+def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, n, low, high, minima, ranges, keys``: set size, two digests of the set, its
+    least hashes, its numbers of shingles by range, and its regions."""
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, width))
+    factors = np.random.default_rng(5).integers(0, 2**63, (MINIMA, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    shift = np.uint64(64 - RANGES.bit_length() + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(_sets(batch.column("text"), width))
+            sums = [np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64) for f in (np.asarray, mix)]
+            ranges = [np.minimum(np.bincount((s >> shift).astype(np.int64), minlength=RANGES), 255) for s in sets]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
-                pa.array(np.array([mix(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64)),
+                batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *map(pa.array, sums),
+                _lists([(s * factors).min(axis=1) if len(s) else s for s in sets]),
+                pa.array([r.astype(np.uint8).tobytes() for r in ranges], pa.binary()),
                 _lists([_first(s, frequent.value, len(s) * (100 - percent) // 100 + 1) for s in sets]),
-            ], ["doc_id", "n", "low", "high", "keys"])
+            ], ["doc_id", "n", "low", "high", "minima", "ranges", "keys"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, low long, high long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n long, low long, high long, minima array<long>, ranges binary, keys array<long>")
 
 
-def _shingle_sets(docs: DataFrame, width: int) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sizes_fit(a: str, b: str, percent: int) -> Column:
+    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+
+def _nearest_pivots(sets: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: each document and the pivot that shares most of its minima."""
+    minima = sets.select("doc", "n", F.posexplode("minima").alias("table", "least"))
+    pivots = minima.groupBy("table", "least").agg(
+        F.min(F.struct("doc", "n")).alias("pivot"), F.count("*").alias("size")).filter("size > 1").select(
+        "table", "least", F.col("pivot.doc").alias("pivot"), F.col("pivot.n").alias("pivot_n"))
+    met = minima.join(pivots, ["table", "least"]).filter((F.col("doc") != F.col("pivot")) & _sizes_fit("n", "pivot_n", percent))
+    shared = met.groupBy("doc", "pivot").agg(F.count("*").alias("shared")).filter(F.col("shared") >= MINIMA // 2)
+    return shared.groupBy(F.col("doc").alias("a")).agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("b"))
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of the pairs ``a, b`` that link, by their whole sets."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(_packed, _sets(batch.column("text"), width)), pa.binary())],
                 ["doc_id", "items"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, items binary")
-
-
-def _pairs(rows: DataFrame, few: int, percent: int) -> DataFrame:
-    """``a, b, pivot`` to compare, from ``key, doc, n, open``: open documents still need partners."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, pivots = None, []
+        for batch in batches:
+            found: list[tuple[int, int]] = []
+            items = batch.column("items")
+            for i, (b, part, member, doc) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("b", "part", "member", "doc_id")))):
+                x = _unpacked(items[i].as_py())
+                if (b, part) != place:
+                    place, pivots = (b, part), []
+                if not member:
+                    pivots.append(x)
+                    continue
+                for y in pivots:
+                    common = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
+                    if 100 * common >= percent * (len(x) + len(y) - common):
+                        found.append((doc, b))
+                        break
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    # The members of a pivot with very many are dealt to several tasks, each with its own copy of the pivot.
+    parts = _saved(pairs.groupBy("b").agg(F.ceil(F.count("*") / BLOCK).alias("parts")))
+    places = _saved(pairs.join(broadcast_if_small(parts), "b").select(
+        F.col("a").alias("doc_id"), "b", F.pmod(F.xxhash64("a"), "parts").alias("part"), F.lit(True).alias("member"),
+    ).unionByName(parts.select(
+        F.col("b").alias("doc_id"), "b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
+        F.lit(False).alias("member"))))
+    needed = broadcast_if_small(places.select("doc_id").distinct())
+    sets = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(hashed, "doc_id long, items binary")
+    return (sets.join(broadcast_if_small(places), "doc_id").repartition("b", "part")
+            .sortWithinPartitions("b", "part", "member").mapInArrow(compare, "a long, b long"))
+
+
+def _contested(sets: DataFrame, parts: DataFrame) -> DataFrame:
+    """``key, size, doc, n, ranges`` of regions where components meet, each set of documents once."""
+    rows = (sets.join(broadcast_if_small(parts), "doc", "left")
+            .select(F.explode("keys").alias("key"), "doc", F.coalesce("component", "doc").alias("component")))
     regions = rows.groupBy("key").agg(
-        F.count("*").alias("size"), F.count_if("open").alias("n_open"),
-        F.min(F.when(F.col("open"), F.col("doc"))).alias("pivot"),
-    ).filter("size > 1 and n_open > 0").drop("size")
-    shared = _saved(rows.join(regions, "key"))
-    _free_shuffles(rows.sparkSession)
-    small = shared.filter(F.col("n_open") <= few)
-    partners = small.filter("open").select("key", F.col("doc").alias("other"), F.col("n").alias("other_n"))
-    compared = small.join(partners, "key").filter("doc > other or (doc < other and not open)").filter(
-        100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n")).select(
-        F.greatest("doc", "other").alias("a"), F.least("doc", "other").alias("b"), F.lit(False).alias("pivot"))
-    large = shared.filter((F.col("n_open") > few) & (F.col("doc") != F.col("pivot"))).select(
-        F.col("doc").alias("a"), F.col("pivot").alias("b"), F.lit(True).alias("pivot"))
-    return compared.unionByName(large).groupBy("a", "b").agg(F.max("pivot").alias("pivot"))
-
-
-def _compare(pairs: DataFrame, sets: DataFrame, frequent, percent: int) -> DataFrame:
-    """``a, b, n, linked, keys``: whether two documents link, and for pivots the next regions of ``a``."""
-    pivots = broadcast_if_small(pairs.select(F.col("b").alias("doc_id")).distinct())
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a")), "a")
-            .join(sets.join(pivots, "doc_id", "left_semi").select(F.col("doc_id").alias("b"), F.col("items").alias("items_b")), "b"))
-
-    def first(items: np.ndarray, n: int) -> np.ndarray:
-        return _first(items, frequent.value >> np.uint64(16), n)
-
-    def regions(a: np.ndarray, b: np.ndarray, pivot: int) -> np.ndarray:
-        lacking = len(a) * (100 - percent) // 100
-        added = np.setdiff1d(a, b, assume_unique=True)
-        out = [mix(first(added, lacking + 1) ^ mix(np.array([2 * pivot], np.uint64)))]
-        if len(added) <= lacking:
-            # Nearly all of it lies in the pivot: what it lacks tells it apart too.
-            missing = np.setdiff1d(b, a, assume_unique=True)
-            most = len(a) * (100 - percent) // percent + 1
-            out.append(mix(first(missing, most) ^ mix(np.array([2 * pivot + 1], np.uint64))))
-        return np.concatenate(out)
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc")).alias("docs"),
+        F.min("component").alias("least"), F.max("component").alias("most")).filter("least <> most")
+    once = _saved(regions.groupBy("size", "docs").agg(F.min("key").alias("key")).select("key", "size"))
+    return (sets.select(F.explode("keys").alias("key"), "doc").join(broadcast_if_small(once), "key")
+            .join(sets.select("doc", "n", "ranges"), "doc"))
+
+
+def _in_windows(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """``a, b``: pairs of a region and different components that could link; with ``nearest``
+    one for each document."""
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        group, block, n, part, doc = (rows.column(c).to_numpy() for c in ("group", "block", "n", "component", "doc"))
+        within = rows.column("within").to_numpy()
+        ranges = np.frombuffer(b"".join(rows.column("ranges").to_pylist()), np.uint8).reshape(-1, RANGES).astype(np.int16)
+        best, partner = np.full(len(n), np.iinfo(np.int64).max), np.zeros(len(n), np.int64)
+        found = []
+        i, step = np.arange(len(n)), 0
+        # Compare every row with the next one, then with the one after it, as far as windows reach.
+        while len(i):
+            step += 1
+            i = i[i + step < len(n)]
+            i = i[(group[i] == group[i + step]) & (percent * n[i + step] <= 100 * n[i])]
+            a = i[(part[i] != part[i + step]) & (within[i] | (block[i] != block[i + step]))]
+            b = a + step
+            apart = np.abs(ranges[a] - ranges[b]).sum(axis=1, dtype=np.int64)
+            fits = (100 + percent) * apart <= (100 - percent) * (n[a] + n[b])
+            a, b, apart = a[fits], b[fits], apart[fits]
+            if nearest:
+                for one, other in ((a, b), (b, a)):
+                    closer = apart < best[one]
+                    best[one[closer]], partner[one[closer]] = apart[closer], doc[other[closer]]
+            else:
+                found.append((doc[a], doc[b], apart))
+        if nearest:
+            has = best < np.iinfo(np.int64).max
+            found = [(doc[has], partner[has], best[has])]
+        columns = [np.concatenate([np.empty(0, np.int64), *(f[k] for f in found)]) for k in range(3)]
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["a", "b", "apart"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            sizes, linked, keys = [], [], []
-            left, right = batch.column("items_a"), batch.column("items_b")
-            for i, (b, pivot) in enumerate(zip(batch.column("b").to_pylist(), batch.column("pivot").to_pylist())):
-                x, y = (_unpacked(side[i].as_py()) for side in (left, right))
-                common = len(x) + len(y) - len(np.union1d(x, y))
-                sizes.append(len(x))
-                linked.append(100 * common >= percent * (len(x) + len(y) - common))
-                keys.append(regions(x, y, b) if pivot else x[:0])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(sizes, pa.int64()),
-                 pa.array(linked, pa.bool_()), _lists(keys)], ["a", "b", "n", "linked", "keys"])
-
-    return both.select("a", "b", "pivot", "items_a", "items_b").mapInArrow(
-        run, "a long, b long, n long, linked boolean, keys array<long>")
-
-
-def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, few: tuple[int, int] = FEW) -> DataFrame:
+            # The last group may go on in the next batch.
+            group = batch.column("group").to_numpy()
+            start = int(np.searchsorted(group, group[-1])) if len(group) else 0
+            if start or (held and len(group) and held[-1].column("group")[-1].as_py() != group[0]):
+                yield compare(pa.Table.from_batches([*held, batch.slice(0, start)]))
+                held = []
+            held.append(batch.slice(start))
+        if held:
+            yield compare(pa.Table.from_batches(held))
+
+    # Large regions are dealt out as pairs of blocks.
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    pairs = (dealt.select(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("group"),
+                          "block", (F.col("block") == F.col("other")).alias("within"), "n", "component", "doc", "ranges")
+             .repartition("group").sortWithinPartitions("group", "n").mapInArrow(run, "a long, b long, apart long"))
+    if nearest:
+        pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document with an id."""
     docs = docs.filter(F.col("doc_id").isNotNull())
-    context = docs.sparkSession.sparkContext
-    frequent = context.broadcast(frequent_shingles(docs, width))
-    signed = _saved(_signatures(docs, frequent, width, percent))
+    signed = _saved(_signatures(docs, width, percent))
     same = ["n", "low", "high"]
-    distinct = signed.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("doc"))
-    members = signed.select("doc_id", *same).join(distinct, same, "left")
-    # Every set once: the rows of the documents that stand for theirs.
-    rows = (signed.join(distinct.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi")
-            .select(F.explode("keys").alias("key"), F.col("doc_id").alias("doc"), "n", F.lit(True).alias("open")))
-    sets, links = None, []
-    for level in range(LAST_ROUND + 1):
-        pairs = _saved(_pairs(rows, few[level > 0] if level < LAST_ROUND else 1 << 62, percent))
-        _free_shuffles(docs.sparkSession)
-        if pairs.isEmpty():
-            break
-        if sets is None:
-            # Later rounds compare only documents that this one does.
-            needed = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            sets = _saved(_shingle_sets(docs.select("doc_id", "text").join(
-                broadcast_if_small(_saved(needed)), "doc_id", "left_semi"), width))
-        compared = _saved(_compare(pairs, sets, frequent, percent))
-        _free_shuffles(docs.sparkSession)
-        links.append(compared.filter("linked").select("a", "b"))
-        rows = compared.select(F.explode("keys").alias("key"), F.col("a").alias("doc"), "n", (~F.col("linked")).alias("open"))
-    if not links:
-        return members.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("doc", "doc_id").alias("component_id"))
-    found = links[0]
-    for more in links[1:]:
-        found = found.unionByName(more)
-    parts = connected_components(found).withColumnRenamed("id", "doc")
-    return members.join(parts, "doc", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc", "doc_id").alias("component_id"))
+    # Every set once, under the smallest id.
+    sets = _saved(signed.filter("n > 0").groupBy(*same).agg(
+        F.min("doc_id").alias("doc"), *[F.first(c).alias(c) for c in ("minima", "ranges", "keys")]))
+
+    def components(links: DataFrame) -> DataFrame:
+        return _saved(connected_components(links).withColumnRenamed("id", "doc"))
+
+    links = _saved(_linked(docs, _saved(_nearest_pivots(sets, percent)), width, percent))
+    parts = components(links)
+    rows = _saved(_contested(sets, parts))
+    for nearest in (True, False):
+        pairs = _saved(_in_windows(rows.join(broadcast_if_small(parts), "doc", "left").withColumn(
+            "component", F.coalesce("component", "doc")), percent, nearest))
+        if not pairs.isEmpty():
+            links = links.unionByName(_saved(_linked(docs, pairs, width, percent)))
+            parts = components(links)
+    return (signed.select("doc_id", *same).join(sets.select(*same, "doc"), same, "left").join(parts, "doc", "left")
+            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc", "doc_id").alias("component_id")))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

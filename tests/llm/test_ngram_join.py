@@ -50,12 +50,13 @@ def corpus():
     return {i * 7 + 3: t for i, t in enumerate(texts)}
 
 
-@pytest.mark.parametrize("few,width,percent", [((12, 100), 4, 85), ((3, 9), 5, 80)])
-def test_groups_match_all_pairs(spark, few, width, percent, monkeypatch):
+@pytest.mark.parametrize("block,width,percent", [(2000, 4, 85), (20, 5, 80)])
+def test_groups_match_all_pairs(spark, block, width, percent, monkeypatch):
+    monkeypatch.setattr(J, "BLOCK", block)
     monkeypatch.setattr(J, "FREQUENT_IN_SAMPLE", 30)
     texts = corpus()
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    rows = J.similar_groups(docs, width, percent, few).collect()
+    rows = J.similar_groups(docs, width, percent).collect()
     assert len(rows) == len(texts)
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == brute(texts, width, percent)
 
