@@ -6,9 +6,11 @@ hash in any table are candidates, and their exact cosine in double precision dec
 With ``TABLES`` tables of ``PLANES`` planes a pair at cosine 0.98 is missed with a
 probability below 1e-7.
 
-Equal directions are compared once, however often they occur. A hash with very many
-vectors is dealt to several tasks: each holds a block of them and compares all of the
-hash with it. Vectors that are null, zero, or hold null or non-finite components link
+Equal directions are compared once, however often they occur. A task compares the vectors
+of a hash with one matrix product and returns a count and a component for each, never
+pairs; a pair counts in the first table where it meets. A hash with very many vectors is
+dealt to several tasks as pairs of blocks. Exact counts of links make the work of a large
+group follow the square of its different vectors. Vectors that are null, zero, or hold null or non-finite components link
 with nothing, as do those without a label.
 """
 
@@ -22,11 +24,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
+from linkrank.llm.grouped import whole_groups
+from linkrank.operators.skew import broadcast_if_small
 from linkrank.session import checkpoint_dir
 
 COSINE = 0.98
 TABLES = 40
 PLANES = 16
+# Vectors of a hash that one task compares with as many others.
+BLOCK = 1_000
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -35,7 +41,7 @@ def _saved(df: DataFrame) -> DataFrame:
 
 
 def _hashed(vectors: DataFrame, tables: int, planes: int) -> DataFrame:
-    """``id, label, vector, hashes``: one hash per table."""
+    """``id, label, copies, vector, hashes``: one hash per table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         drawn: dict[int, np.ndarray] = {}
@@ -49,11 +55,61 @@ def _hashed(vectors: DataFrame, tables: int, planes: int) -> DataFrame:
                 signs = (drawn[len(x)] @ x > 0).reshape(tables, planes)
                 hashes.append(signs @ weights + (np.arange(tables) << planes))
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in ("id", "label", "vector")], pa.array(hashes, pa.list_(pa.int64()))],
-                ["id", "label", "vector", "hashes"])
+                [*[batch.column(c) for c in ("id", "label", "copies", "vector")], pa.array(hashes, pa.list_(pa.int64()))],
+                ["id", "label", "copies", "vector", "hashes"])
+
+    return vectors.select("id", "label", "copies", "vector").mapInArrow(
+        run, f"id long, label {dict(vectors.dtypes)['label']}, copies long, vector array<double>, hashes array<long>")
+
+
+def _links(hashed: DataFrame, cosine: float) -> DataFrame:
+    """``id, linked, least``: for each vector and hash the vectors linked by it, copies counted,
+    and the smallest id that these links reach among the vectors of the hash."""
+    def compare(rows: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        group, block, within, ids, copies, table = (
+            rows.column(c).to_numpy() for c in ("group", "block", "within", "id", "copies", "table"))
+        hashes = rows.column("hashes").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        ends = [*(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
+        vectors = rows.column("vector").combine_chunks()
+        for a, b in zip([0, *ends], ends):
+            x = vectors[a:b].flatten().to_numpy().reshape(b - a, -1)
+            linked = x @ x.T >= cosine
+            np.fill_diagonal(linked, False)
+            if not within[a]:
+                linked &= block[a:b, None] != block[None, a:b]
+            for earlier in range(table[a]):
+                if not linked.any():
+                    break
+                met = hashes[a:b, earlier]
+                linked &= met[:, None] != met[None]
+            some = np.flatnonzero(linked.any(axis=1))
+            if len(some):
+                linked, own = linked[np.ix_(some, some)], ids[a:b][some]
+                least = own
+                while True:
+                    lower = np.minimum(least, np.where(linked, least, np.iinfo(np.int64).max).min(axis=1))
+                    if (lower == least).all():
+                        break
+                    least = lower
+                yield own, linked @ copies[a:b][some], least
 
-    return vectors.select("id", "label", "vector").mapInArrow(
-        run, f"id long, label {dict(vectors.dtypes)['label']}, vector array<double>, hashes array<long>")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches):
+            found = list(compare(rows))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.empty(0, np.int64), *(f[k] for f in found)])) for k in range(3)],
+                ["id", "linked", "least"])
+
+    key = ["label", "length", "table", "hash"]
+    keys = hashed.select("id", "label", F.size("vector").alias("length"), F.posexplode("hashes").alias("table", "hash"))
+    shared = _saved(keys.groupBy(*key).agg(F.count("*").alias("size")).filter("size > 1"))
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = (keys.join(broadcast_if_small(shared), key).withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))))
+    groups = dealt.select("id", F.xxhash64(*key, F.least("block", "other"), F.greatest("block", "other")).alias("group"),
+                          "table", "block", (F.col("block") == F.col("other")).alias("within"))
+    return (groups.join(hashed.select("id", "copies", "vector", "hashes"), "id").repartition("group")
+            .sortWithinPartitions("group").mapInArrow(run, "id long, linked long, least long"))
 
 
 def similar_vectors(embeddings: DataFrame, cosine: float = COSINE, tables: int = TABLES,
@@ -68,19 +124,9 @@ def similar_vectors(embeddings: DataFrame, cosine: float = COSINE, tables: int =
         F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     members = known.join(classes, ["label", "vector"]).select("vec_id", "id", "copies")
     hashed = _saved(_hashed(classes, tables, planes))
-    keys = hashed.select("id", "label", F.explode("hashes").alias("hash"))
-    pairs = (keys.join(keys.withColumnRenamed("id", "other"), ["label", "hash"]).filter("id > other")
-             .select("id", "other").distinct())
-    vectors = hashed.select("id", "vector")
-    dot = F.aggregate(F.zip_with("vector", "other_vector", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-    links = _saved(
-        pairs.join(vectors, "id")
-        .join(vectors.select(F.col("id").alias("other"), F.col("vector").alias("other_vector")), "other")
-        .filter((F.size("vector") == F.size("other_vector")) & (dot >= cosine)).select("id", "other"))
-    both = links.unionByName(links.select(F.col("other").alias("id"), F.col("id").alias("other")))
-    counts = (both.join(classes.select(F.col("id").alias("other"), "copies"), "other")
-              .groupBy("id").agg(F.sum("copies").alias("linked")))
-    parts = connected_components(links.toDF("a", "b"))
+    links = _saved(_links(hashed, cosine))
+    counts = links.groupBy("id").agg(F.sum("linked").alias("linked"))
+    parts = connected_components(links.select(F.col("id").alias("a"), F.col("least").alias("b")))
     found = (members.join(counts, "id", "left").join(parts, "id", "left").select(
         "vec_id", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"),
         F.coalesce("component", "id").alias("component_id")))

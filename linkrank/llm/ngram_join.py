@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
+from linkrank.llm.grouped import whole_groups
 from linkrank.llm.shingles import mix, shingles, word_hashes
 from linkrank.operators.skew import broadcast_if_small
 from linkrank.session import checkpoint_dir
@@ -222,17 +223,7 @@ def _in_windows(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
         return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["a", "b", "apart"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            # The last group may go on in the next batch.
-            group = batch.column("group").to_numpy()
-            start = int(np.searchsorted(group, group[-1])) if len(group) else 0
-            if start or (held and len(group) and held[-1].column("group")[-1].as_py() != group[0]):
-                yield compare(pa.Table.from_batches([*held, batch.slice(0, start)]))
-                held = []
-            held.append(batch.slice(start))
-        if held:
-            yield compare(pa.Table.from_batches(held))
+        yield from map(compare, whole_groups(batches))
 
     # Large regions are dealt out as pairs of blocks.
     blocks = F.ceil(F.col("size") / BLOCK)

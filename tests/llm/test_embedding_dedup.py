@@ -1,11 +1,14 @@
 """Embedding groups against all cosines, on vectors made up for the test."""
 
 import numpy as np
+import pytest
 
 from linkrank.llm import embedding_dedup as E
 
 
-def test_groups_match_all_cosines(spark):
+@pytest.mark.parametrize("block", [1000, 4])
+def test_groups_match_all_cosines(spark, block, monkeypatch):
+    monkeypatch.setattr(E, "BLOCK", block)
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((40, 64))
     rows = []
