@@ -36,6 +36,18 @@ class RoundStore:
     def save_meta(self, meta: dict) -> None:
         write_marker(self.spark, f"{self.state_dir}/meta.json", json.dumps(meta))
 
+    def resume(self, settings: dict, rounds: int) -> dict:
+        """The stored scalars of this job; an error if the folder belongs to another one."""
+        meta = self.meta()
+        if meta and meta.get("settings") != settings:
+            raise ValueError(f"{self.state_dir} holds a run with other settings: {meta.get('settings')}, not {settings}")
+        if self.last_round() > rounds:
+            raise ValueError(f"{self.state_dir} holds {self.last_round()} rounds, more than the {rounds} asked for")
+        if not meta:
+            meta = {"settings": settings}
+            self.save_meta(meta)
+        return meta
+
     def save(self, r: int, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Store round ``r``'s tables, mark the round done, return the stored copies."""
         for name, df in tables.items():

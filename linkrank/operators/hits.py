@@ -297,6 +297,8 @@ def hits_until_converged(graph: Graph, tol: float = 1e-10, max_rounds: int = 200
             ratio = changes[-1] / changes[-2]
             if changes[-1] * ratio / (1.0 - ratio) < tol:
                 break
+    else:
+        raise ArithmeticError(f"scores did not converge in {max_rounds} rounds")
     return _assemble(graph, auth_prev, hub)
 
 

@@ -119,7 +119,7 @@ def _ranked_pairs(top: DataFrame, k: int) -> DataFrame:
             .select(F.col("rank").cast("int"), "i", "j", F.col("cocitations").cast("long")))
 
 
-def top_singular_values(graph: Graph, thresholds: list[int], rtol: float = 1e-10,
+def top_singular_values(graph: Graph, thresholds: list[int], rtol: float = 1e-8,
                         max_steps: int = 300) -> dict[int, float | None]:
     """σ of the subgraph pruned at each threshold (``None`` when it has no edge).
 
@@ -205,6 +205,8 @@ def top_singular_values(graph: Graph, thresholds: list[int], rtol: float = 1e-10
                 cols.append(F.lit(0.0).alias(f"p_{n}"))
                 cols.append(F.lit(0.0).alias(f"c_{n}"))
         state = s.select(*cols)
+    if active:
+        raise ArithmeticError(f"singular values did not converge in {max_steps} steps")
     for n, t in zip(names, ts):
         if sizes[n] > 0:
             result[t] = math.sqrt(max(theta[n], 0.0))

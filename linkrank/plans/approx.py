@@ -9,7 +9,6 @@ from linkrank.operators import graph as G
 from linkrank.operators.sketches import approx_distinct, approx_quantiles, frequent_items
 from linkrank.plans.common import links_edges
 from linkrank.session import materialize
-from linkrank.sources.tables import read_links
 
 DEGREE_QUANTILES = [0.5, 0.9, 0.99, 0.999]
 HEAVY_SHARE = 0.01
@@ -41,14 +40,11 @@ def approx_heavy_sources(spark: SparkSession, data_dir: str,
                          share: float = HEAVY_SHARE, counters: int = HEAVY_COUNTERS) -> DataFrame:
     """Pages that emit at least ``share`` of all links, with their estimated share.
 
-    One pass over the delivered link records: a Misra–Gries summary of
-    ``src`` and the row count. Redelivered copies inflate a page's count and
-    the total alike, so the share moves by well under the 10% tolerance. A
+    A Misra–Gries summary of ``src`` over the latest record of each link. A
     page is listed when its estimated share reaches three quarters of
     ``share``; the summary's undercount is at most ``1/(counters+1)``.
     """
-    rows = read_links(spark, data_dir, ["src", "dst"]).filter(
-        F.col("src").isNotNull() & F.col("dst").isNotNull())
+    rows = links_edges(spark, data_dir)
     # The merged summary has at most `counters` rows per partition plus one total.
     summary = materialize(frequent_items(rows, "src", counters))
     total = summary.filter(F.col("key").isNull()).first()["count"] or 0

@@ -22,7 +22,7 @@ from linkrank.operators.pagerank import scaled_to_vertex_count
 from linkrank.operators.propagate import EmptyGraphError, Graph, l2_norms, scale
 from linkrank.operators.skew import lookup
 from linkrank.plans.common import latest_prior_scores, link_graph, links_edges, surrogate_ids
-from linkrank.session import materialize
+from linkrank.session import materialize, materialize_adaptively
 from linkrank.sources.links import clean_link_edges as split_clean_edges
 from linkrank.sources.tables import read_links, read_nodes, read_table
 
@@ -306,14 +306,18 @@ def pagerank_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- reports ----------------------------------------------------------------------
 
 def _top_k(scores: DataFrame, col: str, k: int) -> DataFrame:
-    # Scores within 1e-9 relative count as equal: order by the score rounded
-    # to 9 significant digits, then by id.
-    key = F.when(F.col(col) == 0, F.lit(0.0)).otherwise(
-        F.round(F.col(col) / F.pow(F.lit(10.0), F.floor(F.log10(F.abs(F.col(col))))), 9)
-        * F.pow(F.lit(10.0), F.floor(F.log10(F.abs(F.col(col))))))
-    top = scores.withColumn("_k", key).orderBy(F.col("_k").desc(), F.col("id")).limit(k)
-    order = Window.orderBy(F.col("_k").desc(), F.col("id"))
-    return top.withColumn("rank", F.row_number().over(order).cast("int")).drop("_k")
+    """The k largest scores with their rank; those within 1e-9 of the next count as equal and go by id."""
+    scores = materialize(scores)
+    last = scores.orderBy(F.col(col).desc()).limit(k).agg(F.min(col)).first()[0] or 0.0
+    tied = F.abs(F.col(col) - last) <= 1e-9 * abs(last)
+    # At most 2k rows: those above the last place, and the first of those that tie for it.
+    top = scores.filter((F.col(col) > last) & ~tied).unionByName(scores.filter(tied).orderBy("id").limit(k))
+    order = Window.orderBy(F.col(col).desc(), "id")
+    gap = F.lag(col).over(order) - F.col(col) > 1e-9 * F.abs(F.lag(col).over(order))
+    level = F.sum(F.col("gap").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return (top.withColumn("gap", F.coalesce(gap, F.lit(False))).withColumn("level", level)
+            .withColumn("rank", F.row_number().over(Window.orderBy("level", "id")).cast("int"))
+            .filter(F.col("rank") <= k).drop("gap", "level"))
 
 
 def _with_url(top: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,8 +349,8 @@ def score_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", "url", "host", "authority", "hub", "pagerank"))
 
 
-def host_graph_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HITS on the host-to-host graph (hosts compared case-insensitively)."""
+def _host_graph(spark: SparkSession, data_dir: str) -> tuple[Graph, DataFrame]:
+    """The host-to-host graph (hosts compared case-insensitively) and the ``host`` of each ``id``."""
     e = links_edges(spark, data_dir)
     hosts = read_nodes(spark, data_dir, ["node_id", "host"]).select(
         F.col("node_id").alias("id"), F.lower("host").alias("host"))
@@ -355,9 +359,35 @@ def host_graph_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     with_src = lookup(e.select("src", "dst"), page_host, "src", "hsrc", "hid")
     with_both = lookup(with_src, page_host, "dst", "hdst", "hid")
     host_edges = with_both.filter(F.col("hsrc").isNotNull() & F.col("hdst").isNotNull())
-    g = Graph.prepare(host_edges, "hsrc", "hdst")
-    scores = degree_seeded_hits(g)
-    return (scores.join(host_ids, "id").select("host", "authority", "hub"))
+    return Graph.prepare(materialize_adaptively(host_edges.select("hsrc", "hdst")), "hsrc", "hdst"), host_ids
+
+
+def host_graph_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HITS on the host-to-host graph."""
+    g, host_ids = _host_graph(spark, data_dir)
+    return degree_seeded_hits(g).join(host_ids, "id").select("host", "authority", "hub")
+
+
+def host_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of whole sites, on the host-to-host graph; links within a host count."""
+    g, host_ids = _host_graph(spark, data_dir)
+    return run_pagerank(g).join(host_ids, "id").select("host", "rank")
+
+
+def pagerank_personalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank whose reset mass goes only to pages last labelled as not spam.
+
+    Spam that no trusted page leads to gets rank 0. Of labels given at the same time a
+    review counts before a report, a rule and anything else, then spam before not spam.
+    """
+    source = F.element_at(F.create_map(*[F.lit(x) for x in ("review", 3, "report", 2, "rule", 1)]), F.col("source"))
+    labels = read_table(spark, data_dir, "node_labels", ["node_id", "is_spam", "source", "labeled_at"])
+    last = labels.filter(F.col("is_spam").isNotNull()).groupBy(F.col("node_id").alias("id")).agg(
+        F.max(F.struct("labeled_at", F.coalesce(source, F.lit(0)).alias("source"), "is_spam")).alias("last"))
+    trusted = materialize(last.filter(F.col("last.is_spam") == 0).select("id"))
+    ranks = run_pagerank(link_graph(spark, data_dir), tol=1e-3, trusted=trusted)
+    return (ranks.join(trusted.withColumn("trusted", F.lit(True)), "id", "left")
+            .select("id", F.coalesce("trusted", F.lit(False)).alias("trusted"), "rank"))
 
 
 def hits_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,7 +432,7 @@ def weekly_hits_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     src_ids = ids.select("week_start", F.col("page").alias("src"), F.col("id").alias("s"))
     dst_ids = ids.select("week_start", F.col("page").alias("dst"), F.col("id").alias("d"))
     we = e.join(src_ids, ["week_start", "src"]).join(dst_ids, ["week_start", "dst"])
-    g = Graph.prepare(we, "s", "d")
+    g = Graph.prepare(materialize_adaptively(we.select("s", "d")), "s", "d")
     seed = g.degrees.select("id", F.col("out_degree").cast("double").alias("v"))
     raw = H.hits_power(g, SPECTRAL_ROUNDS, seed_hub=seed, first="authority", divisor=None, normalize=False)
     scored = materialize(raw.join(ids, "id").select("week_start", F.col("page").alias("id"),

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Old checkpoints go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -93,6 +96,13 @@ def materialize(df: DataFrame) -> DataFrame:
         spark.conf.set(key, previous)
 
 
+def materialize_adaptively(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but planned adaptively: joins on hot keys are split,
+    and the result's partitioning is forgotten."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def materialize_observed(df: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
     """Checkpoint ``df`` and compute aggregate ``metrics`` (a norm, a largest
     change) over the checkpointed rows.
@@ -118,6 +128,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new folder of its own, then give it its final name.
+
+    A folder under the final name is therefore complete, whenever a job stops.
+    """
+    part = f"{path.rstrip('/')}.{uuid.uuid4().hex[:12]}.part"
+    write(part)
+    paths = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = paths(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if path_exists(spark, path) or not fs.rename(paths(part), paths(path)):
+        raise FileExistsError(f"{path} could not be written; its rows are in {part}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small marker file (used to record completed job steps)."""
     jvm = spark.sparkContext._jvm

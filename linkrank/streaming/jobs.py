@@ -17,18 +17,14 @@ The ``(spark, data_dir)`` query functions run a job over the whole table with
 
 from __future__ import annotations
 
-from typing import Iterator
-
 import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from linkrank.operators import hits as H
 from linkrank.operators.propagate import Graph
-from linkrank.session import path_exists, work_path
+from linkrank.session import materialize_adaptively, path_exists, work_path
 from linkrank.functions.columns import utc_day, utc_hour_start
 from linkrank.sources.edge_text import parse_edge_lines
 from linkrank.sources.links import has_endpoints, latest_link_records
@@ -41,12 +37,6 @@ LATENESS_ALLOWANCE = "7 days"
 ALLOWANCE_SECONDS = 7 * 86400
 
 
-def _to_epoch(ts) -> float:
-    """Seconds since the epoch of a timestamp collected from Spark (a naive
-    local datetime, which ``timestamp()`` converts back exactly)."""
-    return ts.timestamp()
-
-
 def parquet_stream(spark: SparkSession, source: str, schema: str, max_files: int | None = None) -> DataFrame:
     """A stream of Parquet files from a folder, or of one named file (its folder
     filtered to that name)."""
@@ -113,49 +103,36 @@ def stream_link_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- degree counts -----------------------------------------------------------------
 
 DELTA_SCHEMA = "id long, d_in long, d_out long"
-EDGE_STATE_SCHEMA = "src long, dst long, ingested_at timestamp"
+
+
+def _log_batch(batch: DataFrame, batch_id: int, log: str) -> DataFrame:
+    """Add the batch's latest record of each link to the log; return the log up to this batch."""
+    latest_link_records(batch).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+    return batch.sparkSession.read.schema(LINK_SCHEMA + ", batch_id long").parquet(log).filter(
+        F.col("batch_id") <= batch_id)
 
 
 def maintain_degrees(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
     """Keep in- and out-degrees current as link records stream in.
 
-    A stateful operator keyed by ``link_id`` remembers each link's current
-    edge and emits +1/−1 degree changes only when a newer record changes it,
-    so copies and resends never count twice. Each batch's changes, summed per
-    vertex, are written to ``changes/batch_id=<n>``.
+    For the links of a batch, the edges of their latest records before it are taken away
+    and those of their latest records now are added, so copies and resends never count
+    twice. These changes, summed per vertex, are written to ``changes/batch_id=<n>``.
     """
-    # Defined inside so that it ships to the Python workers by value.
-    def edge_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.sort_values("ingested_at").iloc[-1]
-        old = state.get if state.exists else None
-        if old is not None and pd.Timestamp(old[2]) >= pd.Timestamp(newest["ingested_at"]):
-            return
-        out = []
-        if old is not None and old[0] is not None and old[1] is not None:
-            out += [(old[0], 0, -1), (old[1], -1, 0)]
-        src, dst = newest["src"], newest["dst"]
-        valid = bool(newest["ok"])
-        if valid:
-            out += [(int(src), 0, 1), (int(dst), 1, 0)]
-        state.update((int(src) if valid else None, int(dst) if valid else None,
-                      pd.Timestamp(newest["ingested_at"]).to_pydatetime()))
-        if out:
-            yield pd.DataFrame(out, columns=["id", "d_in", "d_out"])
-
-    # Ids travel without nulls (plus a flag), so pandas keeps them as exact int64.
-    ok = F.col("src").isNotNull() & F.col("dst").isNotNull()
-    deltas = (stream.select("link_id", F.coalesce("src", F.lit(0)).alias("src"),
-                            F.coalesce("dst", F.lit(0)).alias("dst"), ok.alias("ok"), "ingested_at")
-              .groupBy("link_id")
-              .applyInPandasWithState(edge_deltas, DELTA_SCHEMA, EDGE_STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
+    def edge_ends(records: DataFrame, sign: int) -> DataFrame:
+        edges = latest_link_records(records, ["link_id", "src", "dst", "ingested_at"]).filter(has_endpoints())
+        return edges.select(F.inline(F.array(
+            F.struct(F.col("src").alias("id"), F.lit(0).alias("d_in"), F.lit(sign).alias("d_out")),
+            F.struct(F.col("dst").alias("id"), F.lit(sign).alias("d_in"), F.lit(0).alias("d_out")))))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("id").agg(F.sum("d_in").alias("d_in"), F.sum("d_out").alias("d_out"))
-         .write.mode("overwrite").parquet(f"{table_dir}/changes/batch_id={batch_id}"))
+        records = _log_batch(batch, batch_id, f"{table_dir}/records")
+        touched = records.join(records.filter(F.col("batch_id") == batch_id).select("link_id"), "link_id", "left_semi")
+        changes = edge_ends(touched, 1).unionByName(edge_ends(touched.filter(F.col("batch_id") < batch_id), -1))
+        (changes.groupBy("id").agg(F.sum("d_in").alias("d_in"), F.sum("d_out").alias("d_out"))
+         .filter("d_in <> 0 or d_out <> 0").write.mode("overwrite").parquet(f"{table_dir}/changes/batch_id={batch_id}"))
 
-    _run(deltas.writeStream.foreachBatch(write), checkpoint)
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_degrees(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -203,94 +180,95 @@ def late_link_report_batch(links: DataFrame) -> DataFrame:
                  F.max(delay).alias("max_delay_hours")))
 
 
-WINDOW_SCHEMAS = {
-    "hour": "window_start timestamp, links long, linking_pages long",
-    "day": "day date, links long, late_links long, max_delay_hours double",
-}
+HOUR_SCHEMA = "window_start timestamp, links long, linking_pages long"
+DAY_SCHEMA = "day date, links long, late_links long, max_delay_hours double"
 
 
-def windowed_link_counts(stream: DataFrame, table_dir: str, checkpoint: str, unit: str,
-                         close_at_end: bool = False) -> None:
-    """Emit per-window link counts once each window is closed.
+def hourly_link_counts(stream: DataFrame, table_dir: str, checkpoint: str, close_at_end: bool = False) -> None:
+    """Emit each crawl hour's link counts once, when no record can add to it any more.
 
-    Each micro-batch upserts the latest record of its links into a log; the
-    watermark is the latest ``crawled_at`` seen minus the 7-day delivery
-    allowance. Windows ending at or before the watermark are closed: their
-    counts are computed once, from the latest record of every link that has a
-    record in them, and written to ``windows/batch_id=<n>``. Records later
-    than the allowance never count. ``close_at_end`` closes the remaining
-    windows after the last batch of a bounded input.
+    The latest delivery seen minus the 7-day allowance is the watermark: hours that end by
+    then are closed, counted from the latest record of every link that has a record in
+    them, and written to ``windows/batch_id=<n>``. ``close_at_end`` closes the remaining
+    hours after the last batch of a bounded input, in ``closed/batch_id=<n>``.
     """
-    key = "window_start" if unit == "hour" else "day"
-    measure = hourly_link_counts_batch if unit == "hour" else late_link_report_batch
     spark = stream.sparkSession
-    log, out, marks = f"{table_dir}/updates", f"{table_dir}/windows", f"{table_dir}/watermarks"
-
-    def emitted(batch_id: int) -> DataFrame:
-        windows = spark.read.schema(WINDOW_SCHEMAS[unit] + ", batch_id long").parquet(out) \
-            if path_exists(spark, out) else spark.createDataFrame([], WINDOW_SCHEMAS[unit] + ", batch_id long")
-        return windows.filter(F.col("batch_id") < batch_id)
-
-    def close(batch_id: int, upto) -> None:
-        records = spark.read.schema(LINK_SCHEMA + ", batch_id long").parquet(log).filter(
-            F.col("batch_id") <= batch_id)
-        start = utc_hour_start(F.col("crawled_at")) if unit == "hour" else \
-            F.timestamp_seconds(F.unix_date(utc_day(F.col("crawled_at"))) * 86400)
-        in_range = records.filter(F.col("crawled_at").isNotNull() & (start < F.lit(upto)) if upto is not None
-                                  else F.col("crawled_at").isNotNull())
-        links = records.join(in_range.select("link_id").distinct(), "link_id", "left_semi").drop("batch_id")
-        counts = measure(links)
-        window_start = F.col(key) if unit == "hour" else F.timestamp_seconds(F.unix_date(F.col(key)) * 86400)
+    log = f"{table_dir}/updates"
+
+    def close(records: DataFrame, batch_id: int, upto: datetime.datetime | None, out: str) -> None:
+        start = utc_hour_start(F.col("crawled_at"))
+        due = start.isNotNull() if upto is None else start < F.lit(upto)
+        links = records.join(records.filter(due).select("link_id").distinct(), "link_id", "left_semi").drop("batch_id")
+        counts = hourly_link_counts_batch(links)
         if upto is not None:
-            counts = counts.filter(window_start < F.lit(upto))
-        done = emitted(batch_id).select(key)
-        (counts.join(done, key, "left_anti")
-         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+            counts = counts.filter(F.col("window_start") < F.lit(upto))
+        # A closing at the end comes after the batch of the same number.
+        before = F.col("batch_id") < batch_id
+        done = _hours(spark, f"{table_dir}/closed").filter(before).unionByName(
+            _hours(spark, f"{table_dir}/windows").filter(before if upto is not None else F.col("batch_id") <= batch_id))
+        (counts.join(done, "window_start", "left_anti")
+         .write.mode("overwrite").parquet(f"{table_dir}/{out}/batch_id={batch_id}"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_link_records(batch)
-        latest.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-        seen = latest.agg(F.max("crawled_at")).first()[0]
-        if path_exists(spark, marks):
-            prior = (spark.read.schema("max_crawled timestamp, batch_id long").parquet(marks)
-                     .filter(F.col("batch_id") < batch_id).agg(F.max("max_crawled")).first()[0])
-            seen = max([t for t in (seen, prior) if t is not None], default=None)
-        spark.createDataFrame([(seen,)], "max_crawled timestamp").write.mode("overwrite").parquet(
-            f"{marks}/batch_id={batch_id}")
+        records = _log_batch(batch, batch_id, log)
+        seen = records.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
         if seen is not None:
-            # Windows ending at or before (latest crawl time − allowance) are closed.
-            size = 3600 if unit == "hour" else 86400
-            edge = int(_to_epoch(seen)) - ALLOWANCE_SECONDS - size
-            close(batch_id, datetime.datetime.fromtimestamp(edge - edge % size, datetime.timezone.utc))
+            hours = seen // 3_600_000_000 - ALLOWANCE_SECONDS // 3600
+            close(records, batch_id, datetime.datetime.fromtimestamp(hours * 3600, datetime.timezone.utc), "windows")
 
     _run(stream.writeStream.foreachBatch(process), checkpoint)
     if close_at_end and path_exists(spark, log):
-        last = spark.read.schema(LINK_SCHEMA + ", batch_id long").parquet(log).agg(F.max("batch_id")).first()[0]
-        close(int(last) + 1, None)
+        records = spark.read.schema(LINK_SCHEMA + ", batch_id long").parquet(log)
+        close(records, int(records.agg(F.max("batch_id")).first()[0]), None, "closed")
+
+
+def _hours(spark: SparkSession, folder: str) -> DataFrame:
+    schema = HOUR_SCHEMA + ", batch_id long"
+    return spark.read.schema(schema).parquet(folder) if path_exists(spark, folder) else spark.createDataFrame([], schema)
+
+
+def read_hours(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All hours emitted so far."""
+    return _hours(spark, f"{table_dir}/windows").unionByName(_hours(spark, f"{table_dir}/closed")).drop("batch_id")
+
+
+def maintain_late_report(stream: DataFrame, table_dir: str, checkpoint: str) -> None:
+    """Keep the daily lateness report current, however late a link arrives.
+
+    Each batch recomputes the crawl days in which any of its links has a record, and writes
+    them to ``days/batch_id=<n>``; a day that lost its last link has null counts.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        records = _log_batch(batch, batch_id, f"{table_dir}/updates").withColumn("day", utc_day(F.col("crawled_at")))
+        touched = records.join(records.filter(F.col("batch_id") == batch_id).select("link_id"), "link_id", "left_semi")
+        days = materialize_adaptively(touched.filter(F.col("day").isNotNull()).select("day").distinct())
+        links = records.join(records.join(days, "day").select("link_id"), "link_id", "left_semi").drop("day", "batch_id")
+        (days.join(late_link_report_batch(links), "day", "left")
+         .write.mode("overwrite").parquet(f"{table_dir}/days/batch_id={batch_id}"))
+
+    _run(stream.writeStream.foreachBatch(process), checkpoint)
 
 
-def read_windows(spark: SparkSession, table_dir: str, unit: str) -> DataFrame:
-    out = f"{table_dir}/windows"
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], WINDOW_SCHEMAS[unit])
-    return spark.read.schema(WINDOW_SCHEMAS[unit] + ", batch_id long").parquet(out).drop("batch_id")
+def read_late_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest counts of every crawl day that has links."""
+    days = spark.read.schema(DAY_SCHEMA + ", batch_id long").parquet(f"{table_dir}/days")
+    newest = days.groupBy("day").agg(F.max_by(F.struct("links", "late_links", "max_delay_hours"), "batch_id").alias("last"))
+    return newest.select("day", "last.*").filter(F.col("links").isNotNull())
 
 
 def stream_hourly_link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of the link stream, each hour emitted once when closed; the
     bounded input's remaining hours are closed at its end."""
     base = work_path(spark, "hourly-stream")
-    windowed_link_counts(link_stream(spark, table_path(data_dir, "links")), base, f"{base}/_checkpoint",
-                         "hour", close_at_end=True)
-    return read_windows(spark, base, "hour")
+    hourly_link_counts(link_stream(spark, table_path(data_dir, "links")), base, f"{base}/_checkpoint", close_at_end=True)
+    return read_hours(spark, base)
 
 
 def stream_late_link_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily delivery lateness of the link stream, each day emitted once when closed."""
+    """Daily delivery lateness of the link stream."""
     base = work_path(spark, "late-stream")
-    windowed_link_counts(link_stream(spark, table_path(data_dir, "links")), base, f"{base}/_checkpoint",
-                         "day", close_at_end=True)
-    return read_windows(spark, base, "day")
+    maintain_late_report(link_stream(spark, table_path(data_dir, "links")), base, f"{base}/_checkpoint")
+    return read_late_report(spark, base)
 
 
 # -- edge-list files ------------------------------------------------------------------
@@ -342,8 +320,8 @@ def refresh_ranks(stream: DataFrame, base: str, seed_hub: DataFrame, rounds: int
     The batch is upserted into the edge table under ``base`` (as in
     :func:`ingest_links`); then HITS runs ``rounds`` rounds on the current graph,
     seeded with the hub scores stored after the previous batch (``seed_hub``,
-    an ``id, v`` table, before the first; out-degrees when no earlier score
-    falls on the graph), and the scores are stored under ``scores/batch_id=<n>``.
+    an ``id, v`` table, before the first; pages without a score start from their
+    out-degree), and the scores are stored under ``scores/batch_id=<n>``.
     A restarted job seeds from the latest stored batch.
     """
     spark = stream.sparkSession
@@ -363,10 +341,11 @@ def refresh_ranks(stream: DataFrame, base: str, seed_hub: DataFrame, rounds: int
             return
         previous = latest_scores_before(batch_id)
         seed = seed_hub if previous is None else previous.select("id", F.col("hub").alias("v"))
-        on_graph = graph.degrees.select("id").join(seed, "id")
-        if not on_graph.filter(F.col("v") > 0).limit(1).count():
-            # No earlier score falls on the current graph: start from out-degrees.
-            seed = graph.degrees.select("id", F.col("out_degree").cast("double").alias("v"))
+        # Pages without an earlier score start from their share of the out-links, so that a
+        # new part of the graph is scored too.
+        norm = graph.degrees.agg(F.sqrt(F.sum(F.col("out_degree").cast("double") ** 2))).first()[0]
+        seed = graph.degrees.select("id", "out_degree").join(seed, "id", "left").select(
+            "id", F.coalesce(F.nullif("v", F.lit(0.0)), F.col("out_degree") / norm).alias("v"))
         scores = H.hits_power(graph, rounds, seed_hub=seed, first="authority", divisor=1.0, normalize=True)
         scores.write.mode("overwrite").parquet(f"{base}/scores/batch_id={batch_id}")
 

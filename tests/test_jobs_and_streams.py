@@ -31,6 +31,7 @@ LINES = [
     ("f1", 13, "-5 3"),
     ("f1", 14, "3 4"),
     ("f1", 15, "1 2"),
+    ("f1", 16, "1 2\r"),
 ]
 
 
@@ -43,7 +44,7 @@ def test_parse_edge_lines(spark):
     got = sorted((r["line_no"], r["src"], r["dst"]) for r in edges.collect())
     assert got == [(2, 1, 2), (3, 1, 3), (7, 2, 3), (13, -5, 3), (15, 1, 2)]
     reasons = {r["line_no"]: r["reason"] for r in bad.collect()}
-    assert reasons == {8: "fields", 9: "number", 10: "fields", 11: "number", 12: "number", 14: "fields"}
+    assert reasons == {8: "fields", 9: "number", 10: "fields", 11: "number", 12: "number", 14: "fields", 16: "number"}
 
 
 def test_text_files_round_trip(spark, scratch):
@@ -82,6 +83,60 @@ def test_rank_edge_file_writes_once_and_resumes(spark, scratch):
         assert r["hub"] == pytest.approx(full[r["id"]]["hub"], rel=1e-12)
 
 
+def test_state_of_another_run_is_refused(spark, scratch):
+    state = os.path.join(scratch, "state")
+    lines = graph_lines(spark)
+    J.rank_edge_file(spark, lines, os.path.join(scratch, "a"), "classic", 0, 2, state_dir=state)
+    with pytest.raises(ValueError, match="more than the 1"):
+        J.rank_edge_file(spark, lines, os.path.join(scratch, "b"), "classic", 0, 1, state_dir=state)
+    with pytest.raises(ValueError, match="other settings"):
+        J.rank_edge_file(spark, lines, os.path.join(scratch, "b"), "classic_as_written", 0, 2, state_dir=state)
+    assert not os.path.exists(os.path.join(scratch, "b"))
+
+
+def stream_parts(spark, scratch, parts):
+    """Link records made up for the test, ``(link_id, src, dst, crawled, ingested)`` in days, one file a part."""
+    landing = os.path.join(scratch, "parts")
+    for i, rows in enumerate(parts):
+        day = lambda c: F.timestamp_seconds(F.col(c) * 86400 + 1_780_000_000)
+        (spark.createDataFrame(rows, "link_id long, src long, dst long, crawled long, ingested long").coalesce(1)
+         .select("link_id", "src", "dst", F.lit("").alias("anchor"), day("crawled").alias("crawled_at"),
+                 day("ingested").alias("ingested_at")).write.mode("append").parquet(landing))
+    return S.link_stream(spark, landing, max_files=1)
+
+
+def test_late_report_counts_very_late_links(spark, scratch):
+    stream = stream_parts(spark, scratch, [[(1, 1, 2, 0, 0), (2, 1, 3, 5, 5)], [(3, 1, 4, 40, 40)],
+                                           [(4, 2, 3, 0, 20), (2, 1, 3, 6, 41)]])
+    S.maintain_late_report(stream, os.path.join(scratch, "late"), os.path.join(scratch, "ck"))
+    got = S.read_late_report(spark, os.path.join(scratch, "late")).toPandas()
+    expected = S.late_link_report_batch(spark.read.parquet(os.path.join(scratch, "parts"))).toPandas()
+    assert sorted(got["max_delay_hours"]) == [0, 480, 840]
+    assert_frames_match(got, expected)
+
+
+def test_refresh_scores_a_new_component(spark, scratch):
+    stream = stream_parts(spark, scratch, [[(1, 1, 2, 0, 0)], [(10 + i, 100 + i, 99, 1, 1) for i in range(25)]])
+    S.refresh_ranks(stream, os.path.join(scratch, "r"), spark.createDataFrame([], "id long, v double"))
+    scores = {r["id"]: r["authority"] for r in S.latest_ranks(spark, os.path.join(scratch, "r")).collect()}
+    assert scores[99] > scores[2]
+
+
+def test_near_ties_go_by_id(spark):
+    rows = [(5, 1.0), (3, 1.0 - 5e-10), (9, 2.0), (7, 0.5), (1, 0.5 - 1e-10), (2, 0.1)]
+    top = link_graph._top_k(spark.createDataFrame(rows, "id long, v double"), "v", 4).collect()
+    assert [r["id"] for r in sorted(top, key=lambda r: r["rank"])] == [9, 3, 5, 1]
+
+
+def test_trusted_pages_hold_all_reset_mass(spark):
+    from linkrank.operators.pagerank import pagerank
+    from linkrank.operators.propagate import Graph
+    edges = spark.createDataFrame([(1, 2), (2, 3), (7, 8), (8, 7), (1, 3)], "src long, dst long")
+    ranks = {r["id"]: r["rank"] for r in pagerank(Graph.prepare(edges), tol=1e-3, trusted=spark.createDataFrame([(1,)], "id long")).collect()}
+    first = 0.15 * 5
+    assert ranks == pytest.approx({1: first, 2: first * .425, 3: first * (.425 + .425 * .85), 7: 0, 8: 0}, rel=1e-2)
+
+
 def test_rank_edge_file_validates_arguments(spark, scratch):
     lines = graph_lines(spark)
     with pytest.raises(ValueError):
@@ -135,17 +190,17 @@ def test_hourly_counts_emit_closed_hours_once(spark, data_root, scratch):
     landing = os.path.join(scratch, "landing")
     split_links(data_dir, landing, parts=3)
     base = os.path.join(scratch, "hours")
-    S.windowed_link_counts(S.link_stream(spark, landing, max_files=1), base, os.path.join(scratch, "ck"), "hour")
-    emitted = S.read_windows(spark, base, "hour").toPandas()
+    S.hourly_link_counts(S.link_stream(spark, landing, max_files=1), base, os.path.join(scratch, "ck"))
+    emitted = S.read_hours(spark, base).toPandas()
     batch = S.hourly_link_counts_batch(spark.read.parquet(landing)).toPandas()
     # Hours closed while streaming are final and appear once.
     assert len(emitted) > 0 and emitted["window_start"].is_unique
     closed = batch[batch["window_start"].isin(emitted["window_start"])]
     assert_frames_match(emitted, closed)
     # Closing the rest at the end of the bounded input gives every hour.
-    S.windowed_link_counts(S.link_stream(spark, landing, max_files=1), base, os.path.join(scratch, "ck"),
-                           "hour", close_at_end=True)
-    assert_frames_match(S.read_windows(spark, base, "hour").toPandas(), batch)
+    S.hourly_link_counts(S.link_stream(spark, landing, max_files=1), base, os.path.join(scratch, "ck"),
+                         close_at_end=True)
+    assert_frames_match(S.read_hours(spark, base).toPandas(), batch)
 
 
 def test_approx_vertex_count_and_quantiles(spark, data_root):
