@@ -235,6 +235,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns."""
-    known = _labelled(docs.select("doc_id", "text"), F.col("doc_id"), labels).select("text", "quality")
-    rules = learn(statistics(known), F.col("doc.quality") == 0)
-    return with_shares(statistics(docs)).filter(rejected_by(rules).isNull()).select("doc.*")
+    # Cut here: the rules read each statistic several times.
+    stats = materialize(statistics(docs))
+    known = _labelled(stats.withColumn("key", F.col("doc.doc_id")).drop("doc"), F.col("key"), labels)
+    rules = learn(known, F.col("quality") == 0)
+    return with_shares(stats).filter(rejected_by(rules).isNull()).select("doc.*")
