@@ -43,8 +43,17 @@ BASE_RULES = [
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
 ]
+# A private key runs from its BEGIN line to its END line. If END is missing, it runs as far as
+# pieces of base64 follow that are long, padded or at the end of a line. Line breaks may be written as \n.
+# Possessive repeats keep long keys from filling the stack.
+KEY_BREAK = r"(?:\s|\\[nr])++"
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{KEY_BREAK}(?:Proc-Type|DEK-Info):\x20?[A-Za-z0-9,-]++)*+"
+    rf"(?:{KEY_BREAK}(?:[A-Za-z0-9+/]{{16,}}+=*+|[A-Za-z0-9+/]++(?:=++|(?=[ \t]*+(?![^\r\n\\\"'])))))*+)")
 MORE_RULES = [
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
     Rule("repo_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
 ]
