@@ -26,6 +26,21 @@ def test_notices_are_found_where_they_stand(spark):
     assert L.find_licenses(docs.limit(0), L.TEMPLATES).count() == 0
 
 
+def test_each_notice_is_found_once_and_without_its_punctuation(spark):
+    names = list(L.TEMPLATES)
+    rows = [(i, f"so -- {L.TEMPLATES[n].rstrip('.')}, and") for i, n in enumerate(names)]
+    # Comment signs before each line, and two notices side by side.
+    lines = L.TEMPLATES["Apache-2.0 header"].split()
+    rows.append((900, "\n".join("# " + " ".join(lines[i:i + 6]) for i in range(0, len(lines), 6))))
+    rows.append((901, f"{L.TEMPLATES['GPL header']} {L.TEMPLATES['AGPL header']} (c) me; all rights reserved!"))
+    rows += [(902, "all rights"), (903, "reserved"), (904, "-- ."), (905, "all rights were reserved")]
+    found = {(r["doc_id"], r["license"], r["first_word"]) for r in L.find_licenses(
+        spark.createDataFrame(rows, "doc_id long, text string"), L.TEMPLATES).collect()}
+    assert {f for f in found if f[0] < 900} == {(i, n, 2) for i, n in enumerate(names)}
+    assert {f[:2] for f in found if f[0] >= 900} == {
+        (900, "Apache-2.0 header"), (901, "GPL header"), (901, "AGPL header"), (901, "All rights reserved")}
+
+
 def test_pairs_of_terms_are_learned(spark):
     """A harsh word is toxic only next to a group's name."""
     rng = random.Random(2)
