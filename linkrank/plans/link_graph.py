@@ -22,8 +22,9 @@ from linkrank.operators.pagerank import scaled_to_vertex_count
 from linkrank.operators.propagate import EmptyGraphError, Graph, l2_norms, scale
 from linkrank.operators.skew import lookup
 from linkrank.plans.common import latest_prior_scores, link_graph, links_edges, surrogate_ids
-from linkrank.session import materialize, materialize_adaptively
+from linkrank.session import materialize, materialize_adaptively, work_path
 from linkrank.sources.links import clean_link_edges as split_clean_edges
+from linkrank.sources.links import write_clean_edges
 from linkrank.sources.tables import read_links, read_nodes, read_table
 
 PRUNE_THRESHOLD = 10
@@ -35,9 +36,13 @@ TOP_K = 100
 # -- edge table and graph structure ------------------------------------------
 
 def clean_link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean edge table: one row per link with its latest delivered record."""
-    edges, _ = split_clean_edges(read_links(spark, data_dir))
-    return edges
+    """The clean edge table: one row per link with its latest delivered record.
+
+    The rows are read from ``edges`` in a new folder; ``quarantine`` beside it holds the
+    links whose latest record lacks ``src`` or ``dst``.
+    """
+    path = work_path(spark, "clean-links")
+    return write_clean_edges(read_links(spark, data_dir), f"{path}/edges", f"{path}/quarantine")
 
 
 def link_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

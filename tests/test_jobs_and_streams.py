@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkrank.jobs import edge_files as J
 from linkrank.jobs.state import RoundStore
-from linkrank.plans import approx, link_graph
+from linkrank.plans import approx, edge_files, link_graph
 from linkrank.sources.edge_text import edge_lines_from_text, parse_edge_lines
 from linkrank.streaming import jobs as S
 from tests.conftest import assert_frames_match
@@ -39,6 +39,21 @@ def lines_df(spark, rows=LINES):
     return spark.createDataFrame(rows, "path string, line_no int, line string")
 
 
+
+def test_edges_and_set_aside_rows_are_written_as_tables(spark, scratch):
+    lines_df(spark).write.parquet(f"{scratch}/edge_lines.parquet")
+    spark.sql("""SELECT link_id, src, dst, 'a' anchor, timestamp'2026-01-01' crawled_at,
+                 timestamp'2026-01-01' + make_interval(0, 0, 0, version) ingested_at
+                 FROM VALUES (1L, 1L, 2L, 0), (2L, 1L, 3L, 0), (2L, 1L, null, 1), (3L, null, 2L, 0), (3L, 4L, 2L, 1)
+                 AS t(link_id, src, dst, version)""").write.parquet(f"{scratch}/links.parquet")
+    for query, key, kept, aside in ((link_graph.clean_link_edges, "link_id", {1, 3}, {2}),
+                                    (edge_files.load_edge_files, "line_no", {2, 3, 7, 13, 15}, {8, 9, 10, 11, 12, 14, 16})):
+        edges = query(spark, scratch)
+        folder = os.path.dirname(os.path.dirname(edges.inputFiles()[0]))
+        assert {r[key] for r in edges.collect()} == {r[key] for r in spark.read.parquet(f"{folder}/edges").collect()} == kept
+        assert {r[key] for r in spark.read.parquet(f"{folder}/quarantine").collect()} == aside
+
+
 def test_parse_edge_lines(spark):
     edges, bad = parse_edge_lines(lines_df(spark))
     got = sorted((r["line_no"], r["src"], r["dst"]) for r in edges.collect())
