@@ -27,6 +27,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.llm.batches import small_batches
 from linkrank.llm.shingles import mix, word_hashes
 from linkrank.session import materialize, materialize_adaptively
 
@@ -38,6 +39,8 @@ TOP = 2000
 # Bytes of text in a shard, and words that one range of the filters may hold.
 SHARD_BYTES = 2_000_000
 RANGE_WORDS = 2_000_000
+# Parts of a language whose phrases are ranked on their own at first.
+PARTS = 64
 # Words to be spelled out are looked for by this many bits of their hashes.
 SPELL_BITS = 20
 
@@ -235,6 +238,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, most_words: int
     Returns them as ``lang, ids, f`` (``ids`` name words), the frequent words as ``id, hash``,
     and the number of all words as ``lang, n``.
     """
+    small_batches(docs.sparkSession)
     shards = _shards(docs)
     totals = materialize(shards.groupBy("lang").agg(F.sum("n").alias("n")))
     n = totals.agg(F.sum("n")).first()[0] or 0
@@ -263,19 +267,21 @@ def _spelled(docs: DataFrame, hashes: DataFrame) -> DataFrame:
         seen = np.empty(0, np.uint64)
         for batch in batches:
             texts = _marked(batch.column("text"))
-            new: dict[int, str] = {}
-            for text, words in zip(texts, word_hashes(texts)):
-                hits = np.flatnonzero(wanted[(words & np.uint64(low)).astype(np.int64)])
-                hits = hits[~np.isin(words[hits], seen)]
-                if len(hits):
-                    spelled = text.as_py().encode().translate(_LOWER).split()
-                    new.update((int(words[i]), spelled[i].decode()) for i in hits)
-                    seen = np.union1d(seen, words[hits])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(list(new), np.uint64).view(np.int64)), pa.array(list(new.values()), pa.string())], ["hash", "word"])
-
-    return docs.select("text").mapInArrow(run, "hash long, word string").join(hashes, "hash").groupBy("hash").agg(
-        F.first("word").alias("word"))
+            words = list(word_hashes(texts))
+            ends = np.cumsum([len(w) for w in words])
+            flat = np.concatenate([*words, np.empty(0, np.uint64)])
+            hits = np.flatnonzero(wanted[(flat & np.uint64(low)).astype(np.int64)])
+            new, first = np.unique(flat[hits], return_index=True)
+            first, new = first[~np.isin(new, seen)], np.setdiff1d(new, seen)
+            seen = np.union1d(seen, new)
+            # Only texts that hold a word not met before are split.
+            rows = np.searchsorted(ends, hits[first], "right")
+            split = {row: texts[row].as_py().encode().translate(_LOWER).split() for row in np.unique(rows).tolist()}
+            spelled = [split[row][at - ends[row]].decode() for row, at in zip(rows.tolist(), hits[first].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(new.view(np.int64)), pa.array(spelled, pa.string())], ["hash", "word"])
+
+    return materialize_adaptively(docs.select("text").mapInArrow(run, "hash long, word string").join(hashes, "hash").groupBy(
+        "hash").agg(F.first("word").alias("word")))
 
 
 def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, most_words: int = MOST_WORDS,
@@ -304,8 +310,12 @@ def collocations(docs: DataFrame, top: int = TOP, least: int = LEAST_COUNT, most
         .groupBy("lang", "ids", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
         .select("lang", "ids", "a", "cut.score", "cut.l", "cut.r"))
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    near = materialize_adaptively(scored.withColumn("rank", F.rank().over(best)).filter(F.col("rank") <= top).drop("rank"))
+    # The best of each part of a language first, so that no task ranks all phrases of one.
+    near = scored.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(PARTS)))
+    for groups in (["lang", "part"], ["lang"]):
+        best = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"))
+        near = near.withColumn("rank", F.rank().over(best)).filter(F.col("rank") <= top)
+    near = materialize_adaptively(near.drop("rank", "part"))
     parts = near.select("ids", F.posexplode("ids").alias("at", "id")).join(words, "id")
     spelled = _spelled(docs, materialize_adaptively(parts.select("hash").distinct()))
     texts = parts.join(spelled, "hash").groupBy("ids").agg(

@@ -21,7 +21,8 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.llm.batches import small_batches
 from linkrank.llm.shingles import mix
 from linkrank.operators.skew import broadcast_if_small
 from linkrank.session import materialize_adaptively, shuffle_partitions
@@ -39,10 +41,14 @@ WIDTHS = (128, 16, 1)
 # Bytes hashed at once, and bytes of text whose suffixes one bucket holds.
 BYTES_AT_ONCE = 1_000_000
 BUCKET_BYTES = 64_000_000
+# Suffixes per bucket that are sampled to find its bounds.
+SAMPLED = 50
 _BASES = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 _BYTES = np.random.default_rng(11).integers(0, 2**64, (2, 256), dtype=np.uint64)
 # A block in 61 bits: a check of its text, its first string, the way from there to the anchor, its strings less one.
 _TEXT_BIT, _START_BIT, _ANCHOR_BIT, _LOW = 45, 14, 7, 127
+SUFFIX_COLUMNS = ["bucket", "doc", "block", "parent", "a", "b"]
+SUFFIXES = "bucket int, doc long, block long, parent long, a long, b long"
 
 
 @functools.lru_cache(maxsize=4)
@@ -99,8 +105,32 @@ def _cut(hashed: _Hashed, first: np.ndarray, anchor: np.ndarray, n: np.ndarray,
             hashed.of(1, start, end).view(np.int64))
 
 
-def _suffixes(docs: DataFrame) -> DataFrame:
-    """``doc, block, parent, a, b``: the suffixes at all anchors with their two tokens."""
+def _spread(doc: np.ndarray, block: np.ndarray) -> np.ndarray:
+    """An order among suffixes with equal tokens, so that buckets can divide them."""
+    return mix((doc * 31 + block).view(np.uint64)).view(np.int64)
+
+
+def _places(*keys: np.ndarray) -> np.ndarray:
+    out = np.empty(len(keys[0]), [(str(k), np.int64) for k in range(len(keys))])
+    for k, key in enumerate(keys):
+        out[str(k)] = key
+    return out
+
+
+def _dealt(doc: np.ndarray, block: np.ndarray, parent: np.ndarray, a: np.ndarray, b: np.ndarray,
+           splitters: np.ndarray | None) -> pa.RecordBatch:
+    """Suffixes with their bucket: the number of splitters up to each."""
+    bucket = np.zeros(len(a), np.int32)
+    if splitters is not None and len(splitters):
+        low, high = (np.searchsorted(splitters["0"], a, side) for side in ("left", "right"))
+        tied = np.flatnonzero(low < high)
+        low[tied] = np.searchsorted(splitters, _places(a[tied], b[tied], _spread(doc[tied], block[tied])), "right")
+        bucket = low.astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.array(bucket), *map(pa.array, (doc, block, parent, a, b))], SUFFIX_COLUMNS)
+
+
+def _suffixes(docs: DataFrame, splitters: np.ndarray | None) -> DataFrame:
+    """``bucket, doc, block, parent, a, b``: the suffixes at all anchors with their two tokens."""
     width = WIDTHS[0]
 
     def blocks(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -135,15 +165,13 @@ def _suffixes(docs: DataFrame) -> DataFrame:
                             row, shift = (np.array([h[k] for h in held])[of] for k in (0, 1))
                             start = start - (ends - np.diff(ends, prepend=0))[of] + shift
                             block = (checks[row] << _TEXT_BIT) | (start << _START_BIT) | (way << _ANCHOR_BIT) | (n - 1)
-                            yield pa.RecordBatch.from_arrays(
-                                [*map(pa.array, (docs[row], block, np.zeros(len(block), np.int64), a, b))],
-                                ["doc", "block", "parent", "a", "b"])
+                            yield _dealt(docs[row], block, np.zeros(len(block), np.int64), a, b, splitters)
                         held, size = [], 0
                     if len(part) >= LENGTH:
                         held.append((i, at, part))
                         size += len(part)
 
-    return docs.select("doc", "check", "text").mapInArrow(run, "doc long, block long, parent long, a long, b long")
+    return docs.select("doc", "check", "text").mapInArrow(run, SUFFIXES)
 
 
 def multikey_order(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -164,10 +192,15 @@ def multikey_order(tokens: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return order, shared
 
 
-def _compared(suffixes: DataFrame, buckets: int) -> DataFrame:
-    """``doc, block, parent, before, after``: how many tokens suffixes share with their
-    neighbours in sorted order; those that share none are left out."""
-    columns = ["doc", "block", "parent", "a", "b"]
+def _compared(suffixes: Callable[[DataFrame, np.ndarray | None], DataFrame], texts: DataFrame, buckets: int, size: int) -> DataFrame:
+    """``doc, block, parent, before, after``: how many tokens the suffixes of texts share with their
+    neighbours in sorted order; those that share none are left out. ``size``: bytes of all texts."""
+    columns = SUFFIX_COLUMNS[1:]
+    share = min(1.0, SAMPLED * buckets * WIDTHS[0] / 2 / max(1, size))
+    sample = suffixes(texts.sample(share, seed=3), None).select("a", "b", "doc", "block").toArrow()
+    a, b, doc, block = (sample.column(c).to_numpy() for c in ("a", "b", "doc", "block"))
+    sample = np.sort(_places(a, b, _spread(doc, block)))
+    splitters = sample[np.arange(1, buckets) * len(sample) // buckets] if len(sample) else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches([b for b in batches if len(b)] or [pa.RecordBatch.from_pylist([], schema)])
@@ -184,7 +217,7 @@ def _compared(suffixes: DataFrame, buckets: int) -> DataFrame:
 
     schema = pa.schema([(c, pa.int64()) for c in columns])
     found = materialize_adaptively(
-        suffixes.select(*columns).repartitionByRange(buckets, "a", "b", "doc", "block")
+        suffixes(texts, splitters).repartitionById(buckets, "bucket").select(*columns)
         .mapInArrow(run, "doc long, block long, parent long, a long, b long, before long, after long, end boolean"))
     # Two rows per bucket.
     order = Window.orderBy("a", "b")
@@ -203,22 +236,26 @@ def _texts_of(docs: DataFrame, blocks: DataFrame) -> DataFrame:
     """``doc, parent, text``: the bytes that each of the blocks covers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, blocks in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("blocks")):
-                blocks, text = blocks.values.to_numpy(), text.as_py()
-                starts = (blocks >> _START_BIT) & ((1 << (_TEXT_BIT - _START_BIT)) - 1)
-                ends = starts + (blocks & _LOW) + LENGTH
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(blocks), doc)), pa.array(blocks),
-                     pa.array([text[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())], ["doc", "parent", "text"])
+            rows: list[bytes] = []
+            lists = batch.column("blocks")
+            blocks = lists.flatten().to_numpy()
+            starts = (blocks >> _START_BIT) & ((1 << (_TEXT_BIT - _START_BIT)) - 1)
+            spans = zip(starts.tolist(), (starts + (blocks & _LOW) + LENGTH).tolist())
+            counts = pc.list_value_length(lists).to_numpy()
+            for text, n in zip(batch.column("text"), counts.tolist()):
+                text = text.as_py()
+                rows += [text[a:b] for a, b in itertools.islice(spans, n)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("doc").to_numpy(), counts)), pa.array(blocks),
+                                              pa.array(rows, pa.binary())], ["doc", "parent", "text"])
 
     lists = materialize_adaptively(blocks.groupBy("doc", F.shiftright("block", _TEXT_BIT).alias("check")).agg(
         F.collect_list("block").alias("blocks")))
     some = docs.join(broadcast_if_small(lists.select("doc", "check")), ["doc", "check"], "left_semi")
-    return some.dropDuplicates(["doc", "check"]).join(lists, ["doc", "check"]).select("doc", "text", "blocks").mapInArrow(
+    return some.join(lists, ["doc", "check"]).select("doc", "text", "blocks").mapInArrow(
         run, "doc long, parent long, text binary")
 
 
-def _smaller(texts: DataFrame, width: int) -> DataFrame:
+def _smaller(texts: DataFrame, splitters: np.ndarray | None, width: int) -> DataFrame:
     """The suffixes of ``blocks``, cut to ``width`` strings, from the text of their parent."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,22 +272,22 @@ def _smaller(texts: DataFrame, width: int) -> DataFrame:
                 first = ((blocks >> _START_BIT) & mask) + shift
                 of, start, way, n, a, b = _cut(hashed, first, first + ((blocks >> _ANCHOR_BIT) & _LOW), (blocks & _LOW) + 1, width)
                 block = (blocks[of] >> _TEXT_BIT << _TEXT_BIT) | ((start - shift[of]) << _START_BIT) | (way << _ANCHOR_BIT) | (n - 1)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, (doc[of], block, parent[of], a, b))], ["doc", "block", "parent", "a", "b"])
+                yield _dealt(doc[of], block, parent[of], a, b, splitters)
 
-    return texts.select("doc", "parent", "text", "blocks").mapInArrow(run, "doc long, block long, parent long, a long, b long")
+    return texts.select("doc", "parent", "text", "blocks").mapInArrow(run, SUFFIXES)
 
 
 def repeated_blocks(docs: DataFrame) -> DataFrame:
     """``doc, block`` of all strings that occur again (``doc, check, text`` in)."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(shuffle_partitions(docs.sparkSession), -(-size // BUCKET_BYTES))
-    found = materialize_adaptively(_compared(_suffixes(docs), buckets))
+    found = materialize_adaptively(_compared(_suffixes, docs, buckets, size))
     repeated = [found.filter("before = 2 or after = 2")]
     open_blocks = found.filter("before = 1 or after = 1")
     texts = materialize_adaptively(_texts_of(docs, open_blocks))
     parts = texts.withColumn("blocks", F.array("parent"))
     for width in WIDTHS[1:]:
-        found = materialize_adaptively(_compared(_smaller(parts, width), buckets))
+        found = materialize_adaptively(_compared(functools.partial(_smaller, width=width), parts, buckets, size))
         repeated.append(found.filter("before = 2 or after = 2"))
         lists = found.filter("before = 1 or after = 1").groupBy("doc", "parent").agg(F.collect_list("block").alias("blocks"))
         parts = texts.join(lists, ["doc", "parent"])
@@ -285,6 +322,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` holds the bytes that stay; cut inside a character, they need not be valid UTF-8.
     """
     text = F.coalesce("text", F.lit(""))
+    small_batches(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64(text)).alias("doc"),
                        F.pmod(F.xxhash64(text), F.lit(1 << 16)).alias("check"), text.cast("binary").alias("text"))
     lists = materialize_adaptively(repeated_blocks(docs).groupBy("doc", F.shiftright("block", _TEXT_BIT).alias("check")).agg(
