@@ -24,7 +24,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.matrix import pruned_singular_value, top_singular_value
+from linkrank.operators.matrix import pruned_singular_value, top_singular_value, top_singular_values
 from linkrank.operators.propagate import EmptyGraphError, Graph, l2_norms, scale
 from linkrank.session import materialize, materialize_observed
 
@@ -217,11 +217,32 @@ def hits_gramian(graph: Graph, rounds: int = 50, threshold: int = 1) -> tuple[Da
     return hits_power(graph, rounds, first="authority", divisor=lam, normalize=True), lam
 
 
-def hits_library(graph: Graph, rounds: int = 10) -> DataFrame:
-    """Unit seeds, divisor ``σ²`` of the whole graph, normalised scores."""
+def hits_library(graph: Graph, rounds: int = 10, threshold: int = 0, normalize: bool = True) -> DataFrame:
+    """Unit seeds and the divisor ``σt²`` of the graph pruned at ``threshold`` (0: the whole graph).
+
+    Raises when the pruned graph has no edge. Without ``normalize`` the divisor shows in the scores.
+    """
     graph.require_edges("HITS")
-    lam = top_singular_value(graph) ** 2
-    return hits_power(graph, rounds, first="authority", divisor=lam, normalize=True)
+    sigma = pruned_singular_value(graph, threshold) if threshold > 0 else top_singular_value(graph)
+    return hits_power(graph, rounds, first="authority", divisor=sigma ** 2, normalize=normalize)
+
+
+def hits_spectral_sweep(graph: Graph, rounds: int, thresholds: list[int]) -> DataFrame:
+    """``threshold, sigma, id, authority, hub``: unnormalised spectral HITS for several thresholds.
+
+    ``σt`` only divides: once in each seed and once per half-step. One run without it serves all
+    thresholds, and each gets its scores by one factor per column. Thresholds that leave no edge are left out.
+    """
+    sigmas = {t: s for t, s in top_singular_values(graph, thresholds).items() if s}
+    raw = hits_power(graph, rounds, seed_hub=_seed(graph, "out_degree", 1.0 / math.sqrt(max(graph.n_vertices, 1))),
+                     first="authority", divisor=1.0, normalize=False)
+    each = F.explode(F.array(*[F.struct(F.lit(t).alias("threshold"), F.lit(s).alias("sigma"),
+                                        F.lit(s ** -(2.0 * rounds)).alias("by")) for t, s in sigmas.items()])).alias("t")
+    if not sigmas:
+        return raw.limit(0).select(F.lit(0).alias("threshold"), F.lit(0.0).alias("sigma"), "id", "authority", "hub")
+    return raw.select("id", "authority", "hub", each).select(
+        "t.threshold", "t.sigma", "id", (F.col("authority") * F.col("t.by")).alias("authority"),
+        (F.col("hub") * F.col("t.by") / F.col("t.sigma")).alias("hub"))
 
 
 def hits_spectral_as_written(graph: Graph, rounds: int, threshold: int,
@@ -333,7 +354,7 @@ def convergence_trace(graph: Graph, rounds: int = 20) -> list[tuple[int, float,
 __all__ = [
     "EmptyGraphError", "hits_power", "hits_keep_old", "hits_spectral", "hits_classic",
     "hits_sqrt_n", "hits_gramian", "hits_library", "hits_spectral_as_written",
-    "hits_classic_as_written", "hits_library_as_written", "hits_until_converged",
+    "hits_spectral_sweep", "hits_classic_as_written", "hits_library_as_written", "hits_until_converged",
     "convergence_trace",
 ]
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import week_start
+from linkrank.jobs.history import ScoreHistory
 from linkrank.operators import graph as G
 from linkrank.operators import hits as H
 from linkrank.operators import matrix as M
@@ -24,11 +25,12 @@ from linkrank.operators.skew import lookup
 from linkrank.plans.common import latest_prior_scores, link_graph, links_edges, surrogate_ids
 from linkrank.session import materialize, materialize_adaptively, work_path
 from linkrank.sources.links import clean_link_edges as split_clean_edges
-from linkrank.sources.links import write_clean_edges
+from linkrank.sources.links import link_edges, write_clean_edges
 from linkrank.sources.tables import read_links, read_nodes, read_table
 
 PRUNE_THRESHOLD = 10
 SPECTRAL_ROUNDS = 5
+SPECTRAL_THRESHOLDS = [1, 10, 100, 1000]
 SWEEP_THRESHOLDS = [0, 1, 2, 5, 10, 20, 50, 100, 1000, 10000]
 TOP_K = 100
 
@@ -185,6 +187,42 @@ def hits_library_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.hits_library(link_graph(spark, data_dir), 10)
 
 
+def hits_library_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit seeds, 10 rounds divided by σ² of the graph pruned at 10, raw scores."""
+    g = link_graph(spark, data_dir, levels=True)
+    return H.hits_library(g, 10, PRUNE_THRESHOLD, normalize=False)
+
+
+def hits_spectral_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unnormalised spectral HITS, 5 rounds, for pruning thresholds 1 to 1000."""
+    return H.hits_spectral_sweep(link_graph(spark, data_dir, levels=True), SPECTRAL_ROUNDS, SPECTRAL_THRESHOLDS)
+
+
+def publish_score_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score history with today's link graph as its newest snapshot.
+
+    A new history starts from ``prior_scores``; the snapshot's time is that of the last delivery of links.
+    """
+    history = ScoreHistory(spark, work_path(spark, "score-history"))
+    history.import_rows(read_table(spark, data_dir, "prior_scores"))
+    publish_scores(history, read_links(spark, data_dir, ["link_id", "src", "dst", "ingested_at"]))
+    return history.read()
+
+
+def publish_scores(history: ScoreHistory, links: DataFrame) -> bool:
+    """Score the graph of delivered link records and release it; False if these records are released already."""
+    record = F.xxhash64("link_id", "src", "dst", "ingested_at")
+    seen = links.agg(F.max("ingested_at").alias("as_of"), F.count("*").alias("n"), F.bit_xor(record).alias("a"),
+                     F.sum(F.shiftright(record, 24).cast("decimal(38, 0)")).alias("b")).first()
+    if not seen["n"]:
+        return False
+
+    def score() -> DataFrame:
+        return degree_seeded_hits(Graph.prepare(link_edges(links))).withColumnRenamed("id", "node_id")
+
+    return history.publish_snapshot(seen["as_of"], f"{seen['n']} records {seen['a']} {seen['b']}", score)
+
+
 def hits_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dominant hub and authority vectors of the link graph."""
     return H.hits_until_converged(link_graph(spark, data_dir))

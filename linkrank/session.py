@@ -71,10 +71,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def work_name(name: str) -> str:
+    """``name`` with a unique ending."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint folder for job state."""
-    base = checkpoint_dir(spark)
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_dir(spark).rstrip('/')}/{work_name(name)}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -128,6 +132,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds; none if it doesn't exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def publish(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
     """Let ``write`` fill a new folder of its own, then give it its final name.
 
