@@ -22,13 +22,16 @@ a ``doc_id`` count as one document.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.llm.batches import small_batches
 from linkrank.llm.components import connected_components
 from linkrank.llm.grouped import whole_groups
 from linkrank.llm.shingles import mix, shingles, word_hashes
@@ -43,10 +46,12 @@ MINIMA = 8
 RANGES = 128
 # Documents of a region, or members of a pivot, that one task takes at once.
 BLOCK = 2_000
-# Documents looked at to find frequent shingles. They only set the order of shingles,
-# on which speed depends but no result.
-SAMPLE_DOCS = 5_000
-FREQUENT_IN_SAMPLE = 5
+# Shingles are counted in this many slots, a power of two, to find frequent ones. They only
+# set the order of shingles, on which speed depends but no result.
+SLOTS = 1 << 20
+FREQUENT = 50
+# Shingles for each of the finer ranges that two sets are compared by before they are moved.
+PER_FINE_RANGE = 8
 
 
 def _saved(df: DataFrame) -> DataFrame:
@@ -77,33 +82,50 @@ def _unpacked(data: bytes) -> np.ndarray:
     return out.reshape(-1).view(np.uint64)
 
 
+def _slots(items: np.ndarray) -> np.ndarray:
+    return (items >> np.uint64(65 - SLOTS.bit_length())).astype(np.int64)
+
+
 def _first(items: np.ndarray, frequent: np.ndarray, n: int) -> np.ndarray:
-    """The first ``n`` of sorted shingles, frequent ones last."""
-    if not len(frequent):
-        return items[:n]
-    last = frequent[np.minimum(np.searchsorted(frequent, items), len(frequent) - 1)] == items
+    """The first ``n`` of sorted shingles, those in frequent slots last."""
+    last = frequent[_slots(items)]
     return np.concatenate([items[~last][:n], items[last]])[:n]
 
 
-def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """Shingles of many sampled documents; at most the sample's shingles / ``FREQUENT_IN_SAMPLE``."""
-    share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
+def frequent_slots(docs: DataFrame, width: int) -> np.ndarray:
+    """Whether each slot holds a shingle that many documents share.
 
+    All shingles of all documents are counted, by their slots. A slot is frequent if it holds
+    clearly more than chance gives it. What is added up and sent to workers has a fixed size.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
         for batch in batches:
-            items, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *_sets(batch.column("text"), width)]),
-                                      return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(counts)], ["item", "n"])
+            total += np.bincount(np.concatenate([np.empty(0, np.int64), *map(_slots, _sets(batch.column("text"), width))]), minlength=SLOTS)
+        parts = [zstandard.compress(part.tobytes(), 1) for part in np.split(total, 32)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(32), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
-    counts = docs.sample(share, seed=1).select("text").mapInArrow(run, "item long, n long").groupBy("item").agg(F.sum("n").alias("n"))
-    rows = counts.filter(F.col("n") >= FREQUENT_IN_SAMPLE).select("item").toArrow()
-    return np.sort(rows.column("item").to_numpy().view(np.uint64))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts")):
+                totals[part] = totals.get(part, 0) + np.frombuffer(zstandard.decompress(counts.as_py()), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([zstandard.compress(t.tobytes(), 1) for t in totals.values()], pa.binary())],
+                                         ["part", "counts"])
+
+    schema = "part int, counts binary"
+    rows = docs.select("text").mapInArrow(run, schema).repartition(32, "part").mapInArrow(add, schema).collect()
+    counts = np.zeros((32, SLOTS // 32), np.int64)
+    for row in rows:
+        counts[row["part"]] = np.frombuffer(zstandard.decompress(row["counts"]), np.int64)
+    chance = np.median(counts)
+    return counts.reshape(-1) > chance + 6 * np.sqrt(chance) + FREQUENT
 
 
 def _signatures(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, n, low, high, minima, ranges, keys``: set size, two digests of the set, its
     least hashes, its numbers of shingles by range, and its regions."""
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, width))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_slots(docs, width))
     factors = np.random.default_rng(5).integers(0, 2**63, (MINIMA, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
     shift = np.uint64(64 - RANGES.bit_length() + 1)
 
@@ -138,12 +160,33 @@ def _nearest_pivots(sets: DataFrame, percent: int) -> DataFrame:
     return shared.groupBy(F.col("doc").alias("a")).agg(F.max_by("pivot", F.struct("shared", "pivot")).alias("b"))
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs ``a, b`` that link, by their whole sets."""
+def _fine(items: np.ndarray) -> bytes:
+    """How many of a set's hashes lie in each of a power of two of ranges, up to 255."""
+    bits = max(1, (len(items) // PER_FINE_RANGE).bit_length())
+    counts = np.bincount((items >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _may_link(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets can still link, by their numbers of hashes in ranges."""
+    size = min(len(x), len(y))
+    x, y = (v.astype(np.int64).reshape(size, -1).sum(axis=1) for v in (x, y))
+    return bool((100 + percent) * np.abs(x - y).sum() <= (100 - percent) * (x.sum() + y.sum()))
+
+
+def _link(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    common = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
+    return 100 * common >= percent * (len(x) + len(y) - common)
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int, fine: bool = False) -> DataFrame:
+    """Those of the pairs ``a, b`` that link, by their whole sets; with ``fine`` those that can, by ranges."""
+    pack, unpack, fits = (_fine, functools.partial(np.frombuffer, dtype=np.uint8), _may_link) if fine else (_packed, _unpacked, _link)
+
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(_packed, _sets(batch.column("text"), width)), pa.binary())],
+                [batch.column("doc_id"), pa.array(map(pack, _sets(batch.column("text"), width)), pa.binary())],
                 ["doc_id", "items"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,17 +195,14 @@ def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Data
             found: list[tuple[int, int]] = []
             items = batch.column("items")
             for i, (b, part, member, doc) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("b", "part", "member", "doc_id")))):
-                x = _unpacked(items[i].as_py())
+                x = unpack(items[i].as_py())
                 if (b, part) != place:
                     place, pivots = (b, part), []
                 if not member:
                     pivots.append(x)
                     continue
-                for y in pivots:
-                    common = np.count_nonzero(y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x)
-                    if 100 * common >= percent * (len(x) + len(y) - common):
-                        found.append((doc, b))
-                        break
+                if any(fits(x, y, percent) for y in pivots):
+                    found.append((doc, b))
             yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     # The members of a pivot with very many are dealt to several tasks, each with its own copy of the pivot.
@@ -239,6 +279,7 @@ def _in_windows(rows: DataFrame, percent: int, nearest: bool) -> DataFrame:
 
 def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document with an id."""
+    small_batches(docs.sparkSession)
     docs = docs.filter(F.col("doc_id").isNotNull())
     signed = _saved(_signatures(docs, width, percent))
     same = ["n", "low", "high"]
@@ -256,6 +297,8 @@ def similar_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
         pairs = _saved(_in_windows(rows.join(broadcast_if_small(parts), "doc", "left").withColumn(
             "component", F.coalesce("component", "doc")), percent, nearest))
         if not pairs.isEmpty():
+            # Long documents look alike in few ranges; finer ones spare moving most of their sets.
+            pairs = _saved(_linked(docs, pairs, width, percent, fine=True))
             links = links.unionByName(_saved(_linked(docs, pairs, width, percent)))
             parts = components(links)
     return (signed.select("doc_id", *same).join(sets.select(*same, "doc"), same, "left").join(parts, "doc", "left")
@@ -268,10 +311,21 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with the smallest id of each group, with their own columns.
+    """One document of each group, the one with the smallest id, with its own columns.
 
-    Documents without an id stay.
+    Rows that share an id are one document, of which the row with the least text stays.
+    Documents without an id are told apart by a hash of their text and come after all others.
     """
-    groups = similar_groups(docs, width, percent)
-    dropped = _saved(groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("dropped_id")).distinct())
-    return docs.join(broadcast_if_small(dropped), docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    key = "key"
+    while key in docs.columns:
+        key += "_"
+    last = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2).bitwiseOR(F.lit(1 << 62))
+    rows = docs.withColumn(key, F.coalesce("doc_id", last))
+    repeated = _saved(rows.groupBy(key).count().filter("count > 1").select(key))
+    if not repeated.isEmpty():
+        repeated = broadcast_if_small(repeated)
+        one = rows.join(repeated, key, "left_semi").groupBy(key).agg(F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row"))
+        rows = rows.join(repeated, key, "left_anti").select(key, *docs.columns).unionByName(one.select(key, "row.*"))
+    groups = similar_groups(rows.select(F.col(key).alias("doc_id"), "text"), width, percent)
+    dropped = _saved(groups.filter("component_id <> doc_id").select(F.col("doc_id").alias(key)))
+    return rows.join(broadcast_if_small(dropped), key, "left_anti").select(*docs.columns)

@@ -53,7 +53,7 @@ def corpus():
 @pytest.mark.parametrize("block,width,percent", [(2000, 4, 85), (20, 5, 80)])
 def test_groups_match_all_pairs(spark, block, width, percent, monkeypatch):
     monkeypatch.setattr(J, "BLOCK", block)
-    monkeypatch.setattr(J, "FREQUENT_IN_SAMPLE", 30)
+    monkeypatch.setattr(J, "FREQUENT", 20)
     texts = corpus()
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     rows = J.similar_groups(docs, width, percent).collect()
@@ -63,9 +63,11 @@ def test_groups_match_all_pairs(spark, block, width, percent, monkeypatch):
 
 def test_one_of_each_group_stays(spark):
     same = " ".join(f"w{i}" for i in range(50))
-    docs = spark.createDataFrame([(5, same, 1), (2, same + " more", 2), (9, "other text", 3), (None, same, 4),
-                                  (7, None, 5), (8, None, 6)], "doc_id long, text string, n long")
+    docs = spark.createDataFrame(
+        [(5, same, 1), (2, same + " more", 2), (9, "other text", 3), (9, "other text", 3), (None, same, 4), (7, None, 5),
+         (8, None, 6), (None, "no id", 7), (None, "no id", 7)], "doc_id long, text string, key long")
+    docs = docs.withColumn("dropped_id", F.lit("x"))
     kept = J.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["n"] for r in kept.collect()) == [2, 3, 4, 5, 6]
+    assert sorted(r["key"] for r in kept.collect()) == [2, 3, 5, 6, 7]
     assert J.keep_one_of_each(docs.filter(F.lit(False))).count() == 0
