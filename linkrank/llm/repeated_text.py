@@ -39,7 +39,7 @@ LENGTH = 200
 # Strings of one block, at first and when a block is cut; powers of two, the last one 1.
 WIDTHS = (128, 16, 1)
 # Bytes hashed at once, and bytes of text whose suffixes one bucket holds.
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 250_000
 BUCKET_BYTES = 64_000_000
 # Suffixes per bucket that are sampled to find its bounds.
 SAMPLED = 50
@@ -67,7 +67,7 @@ class _Hashed:
 
     def __init__(self, data: bytes) -> None:
         raw = np.frombuffer(data, np.uint8)
-        size = 1 << max(20, len(raw).bit_length())
+        size = 1 << max(18, len(raw).bit_length())
         self._inverse = [_powers(k, size)[1] for k in (0, 1)]
         self._sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[k][raw] * _powers(k, size)[0][:len(raw)])])
                       for k in (0, 1)]

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text hashed at once; a longer text is hashed alone.
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 250_000
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 # Blanks become spaces and capitals lower-case.

@@ -46,7 +46,7 @@ def test_mix_meets_targets(spark):
         assert r["source_size"] == size[r["source"]]
         assert r["target"] == pytest.approx(expected[r["source"]])
     for source, target in expected.items():
-        assert abs(taken[source] - target) <= 130 + 0.01 * target
+        assert abs(taken[source] - target) <= 1 + 0.002 * target
     again = M.mix(sized.repartition(7), M.source_targets(sized)).collect()
     assert sorted(map(str, rows)) == sorted(map(str, again))
 
@@ -56,5 +56,32 @@ def test_documents_are_repeated_with_their_columns(spark):
     mixed = M.mixed_documents(docs)
     assert mixed.columns == docs.columns
     counts = {r["doc_id"]: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
-    assert set(counts.values()) == {1, 2}
+    assert set(counts.values()) == {1, 2} and not {4440, 4441, 4442} & set(counts)
     assert M.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_small_sources_of_long_documents_come_near_their_targets(spark):
+    rows = [(i, source, 30 + (i * i * 7919) % 3000) for i, source in enumerate(s for s in "abcdef" for _ in range(50))]
+    sized = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    taken = M.mix(sized, M.source_targets(sized)).groupBy("source").agg(
+        F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target")).collect()
+    assert len(taken) == 6
+    for r in taken:
+        assert r["taken"] == pytest.approx(r["target"], rel=0.01)
+
+
+def test_rates_meet_targets_of_sources_and_languages_together(spark):
+    sizes = {("a", "en"): 500, ("a", "de"): 100, ("b", "en"): 300, ("b", None): 300, ("c", "de"): 50}
+    sized = spark.createDataFrame([(*k, v // 2) for k, v in sizes.items()] * 2, "source string, lang string, size long")
+    # What these rates take; balancing has to find them again.
+    tilts = {"a": 1.5, "b": 0.5, "c": 1.0}, {"en": 0.8, "de": 1.6, None: 1.2}
+    targets = []
+    for k, column in enumerate(("source", "lang")):
+        sums = {}
+        for groups, size in sizes.items():
+            sums[groups[k]] = sums.get(groups[k], 0.0) + size * tilts[0][groups[0]] * tilts[1][groups[1]]
+        targets.append((column, spark.createDataFrame(list(sums.items()), "value string, target double")))
+    got = M.balanced_rates(sized, dict(targets)).collect()
+    assert len(got) == 5
+    for r in got:
+        assert r["rate"] == pytest.approx(tilts[0][r["source"]] * tilts[1][r["lang"]], rel=1e-6)
