@@ -152,19 +152,28 @@ def stream_degree_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- windowed counts with late data ---------------------------------------------------------
 
-def _on_time(df: DataFrame) -> DataFrame:
-    delay_ok = F.col("ingested_at") <= F.col("crawled_at") + F.expr(f"INTERVAL {LATENESS_ALLOWANCE}")
-    return df.filter(has_endpoints() & F.col("crawled_at").isNotNull() & delay_ok)
+HOURLY_COLUMNS = ["link_id", "src", "dst", "crawled_at", "ingested_at"]
+
+
+def first_on_time(links: DataFrame) -> DataFrame:
+    """Of each link's records delivered at most 7 days after their crawl, the first crawled.
+
+    Of those crawled at the same time it is the last delivered. Other records change nothing.
+    """
+    on_time = F.col("ingested_at") <= F.col("crawled_at") + F.expr(f"INTERVAL {LATENESS_ALLOWANCE}")
+    order = F.struct(F.col("crawled_at"), -F.unix_micros("ingested_at"))
+    rest = HOURLY_COLUMNS[1:]
+    return (links.filter(on_time).groupBy("link_id").agg(F.min_by(F.struct(*rest), order).alias("r"))
+            .select("link_id", *[F.col(f"r.{c}").alias(c) for c in rest]))
 
 
 def hourly_link_counts_batch(links: DataFrame) -> DataFrame:
-    """Links and linking pages per crawl hour, from the latest record of each link.
+    """Links and linking pages per crawl hour, from each link's first record on time.
 
-    A link counts when its latest record has both endpoints and a
-    ``crawled_at``, and was delivered at most 7 days after it.
+    The link counts if that record has both endpoints.
     """
-    latest = _on_time(latest_link_records(links, ["link_id", "src", "dst", "crawled_at", "ingested_at"]))
-    return (latest.groupBy(utc_hour_start(F.col("crawled_at")).alias("window_start"))
+    return (first_on_time(links).filter(has_endpoints())
+            .groupBy(utc_hour_start(F.col("crawled_at")).alias("window_start"))
             .agg(F.count(F.lit(1)).cast("long").alias("links"),
                  F.countDistinct("src").cast("long").alias("linking_pages")))
 
@@ -188,38 +197,44 @@ def hourly_link_counts(stream: DataFrame, table_dir: str, checkpoint: str, close
     """Emit each crawl hour's link counts once, when no record can add to it any more.
 
     The latest delivery seen minus the 7-day allowance is the watermark: hours that end by
-    then are closed, counted from the latest record of every link that has a record in
-    them, and written to ``windows/batch_id=<n>``. ``close_at_end`` closes the remaining
-    hours after the last batch of a bounded input, in ``closed/batch_id=<n>``.
+    then are closed and written to ``windows/batch_id=<n>``. A link's first record on time
+    decides, so records crawled after those hours are not read, and none that still arrives
+    can change them. The log of records is only read when the watermark enters another hour.
+    ``close_at_end`` closes the remaining hours after the last batch of a bounded input, in
+    ``closed/batch_id=<n>``.
     """
     spark = stream.sparkSession
     log = f"{table_dir}/updates"
 
-    def close(records: DataFrame, batch_id: int, upto: datetime.datetime | None, out: str) -> None:
-        start = utc_hour_start(F.col("crawled_at"))
-        due = start.isNotNull() if upto is None else start < F.lit(upto)
-        links = records.join(records.filter(due).select("link_id").distinct(), "link_id", "left_semi").drop("batch_id")
-        counts = hourly_link_counts_batch(links)
+    def close(batch_id: int, upto: datetime.datetime | None, out: str) -> None:
+        records = spark.read.schema(LINK_SCHEMA + ", batch_id long").parquet(log).filter(F.col("batch_id") <= batch_id)
         if upto is not None:
-            counts = counts.filter(F.col("window_start") < F.lit(upto))
+            records = records.filter(F.col("crawled_at") < F.lit(upto))
         # A closing at the end comes after the batch of the same number.
         before = F.col("batch_id") < batch_id
         done = _hours(spark, f"{table_dir}/closed").filter(before).unionByName(
             _hours(spark, f"{table_dir}/windows").filter(before if upto is not None else F.col("batch_id") <= batch_id))
-        (counts.join(done, "window_start", "left_anti")
+        (hourly_link_counts_batch(records).join(done, "window_start", "left_anti")
          .write.mode("overwrite").parquet(f"{table_dir}/{out}/batch_id={batch_id}"))
 
+    def watermark(upto_batch: int) -> int | None:
+        """The first hour since 1970 that is still open after a batch."""
+        seen = spark.read.schema("latest long, batch_id long").parquet(f"{table_dir}/deliveries").filter(
+            F.col("batch_id") <= upto_batch).agg(F.max("latest")).first()[0]
+        return None if seen is None else seen // 3_600_000_000 - ALLOWANCE_SECONDS // 3600
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        records = _log_batch(batch, batch_id, log)
-        seen = records.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-        if seen is not None:
-            hours = seen // 3_600_000_000 - ALLOWANCE_SECONDS // 3600
-            close(records, batch_id, datetime.datetime.fromtimestamp(hours * 3600, datetime.timezone.utc), "windows")
+        first_on_time(batch).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        batch.agg(F.max(F.unix_micros("ingested_at")).alias("latest")).write.mode("overwrite").parquet(
+            f"{table_dir}/deliveries/batch_id={batch_id}")
+        hours = watermark(batch_id)
+        if hours is not None and hours != watermark(batch_id - 1):
+            close(batch_id, datetime.datetime.fromtimestamp(hours * 3600, datetime.timezone.utc), "windows")
 
     _run(stream.writeStream.foreachBatch(process), checkpoint)
     if close_at_end and path_exists(spark, log):
-        records = spark.read.schema(LINK_SCHEMA + ", batch_id long").parquet(log)
-        close(records, int(records.agg(F.max("batch_id")).first()[0]), None, "closed")
+        last = spark.read.schema("latest long, batch_id long").parquet(f"{table_dir}/deliveries").agg(F.max("batch_id")).first()[0]
+        close(int(last), None, "closed")
 
 
 def _hours(spark: SparkSession, folder: str) -> DataFrame:

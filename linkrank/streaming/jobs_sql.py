@@ -15,11 +15,12 @@ WITH latest AS (
   SELECT * FROM links
   QUALIFY row_number() OVER (PARTITION BY link_id ORDER BY ingested_at DESC) = 1)"""
 
-STREAM_HOURLY_LINK_COUNTS_SQL = _LATEST + """
+STREAM_HOURLY_LINK_COUNTS_SQL = """
+WITH first AS (
+  SELECT * FROM links WHERE ingested_at - crawled_at <= INTERVAL 7 DAY
+  QUALIFY row_number() OVER (PARTITION BY link_id ORDER BY crawled_at, ingested_at DESC) = 1)
 SELECT date_trunc('hour', crawled_at) AS window_start, count(*) AS links, count(DISTINCT src) AS linking_pages
-FROM latest
-WHERE src IS NOT NULL AND dst IS NOT NULL AND crawled_at IS NOT NULL
-  AND ingested_at - crawled_at <= INTERVAL 7 DAY
+FROM first WHERE src IS NOT NULL AND dst IS NOT NULL
 GROUP BY 1"""
 
 STREAM_LATE_LINK_REPORT_SQL = _LATEST + """
