@@ -37,7 +37,7 @@ LEAST_COUNT = 30
 COVERED_PERCENT = 80
 TOP = 2000
 # Bytes of text in a shard, and words that one range of the filters may hold.
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 4_000_000
 RANGE_WORDS = 2_000_000
 # Parts of a language whose phrases are ranked on their own at first.
 PARTS = 64
@@ -108,21 +108,35 @@ _BREAK_HASH = next(word_hashes(pa.array([";"])))[0]
 
 def _shards(docs: DataFrame) -> DataFrame:
     """``shard, lang, n, words, grams``: the places of words in the shard's own dictionary, and that dictionary."""
+    def shards_of(lang: str, texts: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+        texts = pa.concat_arrays(texts)
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // SHARD_BYTES
+        for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
+            words = [np.array([_BREAK_HASH])]
+            for found in word_hashes(texts.slice(some[0], len(some))):
+                words += [found, words[0]]
+            known, codes = np.unique(np.concatenate(words), return_inverse=True)
+            n = np.count_nonzero(known[codes] != _BREAK_HASH)
+            known[known == _BREAK_HASH] = 0
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang]), pa.array([n]), pa.array([_squeezed(codes.astype(np.uint32))]), pa.array([_squeezed(known)])],
+                ["lang", "n", "words", "grams"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[pa.Array]] = {}
+        sizes: dict[str, int] = {}
         for batch in batches:
-            for lang in batch.column("lang").unique():
+            for lang in batch.column("lang").unique().to_pylist():
                 texts = _marked(batch.column("text").filter(pc.equal(batch.column("lang"), lang)))
-                ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // SHARD_BYTES
-                for some in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends)) + 1):
-                    words = [_BREAK_HASH]
-                    for found in word_hashes(texts.slice(some[0], len(some))):
-                        words += [found, [_BREAK_HASH]]
-                    known, codes = np.unique(np.concatenate([words[:1], *words[1:]]), return_inverse=True)
-                    n = np.count_nonzero(known[codes] != _BREAK_HASH)
-                    known[known == _BREAK_HASH] = 0
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang.as_py()]), pa.array([n]), pa.array([_squeezed(codes.astype(np.uint32))]),
-                         pa.array([_squeezed(known)])], ["lang", "n", "words", "grams"])
+                held.setdefault(lang, []).append(texts)
+                sizes[lang] = sizes.get(lang, 0) + (pc.sum(pc.binary_length(texts)).as_py() or 0)
+            # Full shards go, and the largest while many languages wait together.
+            while sizes and (max(sizes.values()) >= SHARD_BYTES or sum(sizes.values()) > 4 * SHARD_BYTES):
+                lang = max(sizes, key=sizes.get)
+                del sizes[lang]
+                yield from shards_of(lang, held.pop(lang))
+        for lang, texts in held.items():
+            yield from shards_of(lang, texts)
 
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
         run, "lang string, n long, words binary, grams binary")
