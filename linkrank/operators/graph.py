@@ -20,12 +20,6 @@ def weighted_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> Data
             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
 
 
-def unit_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """One ``(src, dst, 1.0)`` row per edge, keeping 64-bit ids."""
-    return edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"),
-                        F.lit(1.0).alias("weight"))
-
-
 def vertices(wedges: DataFrame) -> DataFrame:
     """Distinct endpoint ids, column ``id``."""
     ends = F.explode(F.array(F.col("src"), F.col("dst"))).alias("id")
@@ -49,16 +43,6 @@ def degrees(wedges: DataFrame) -> DataFrame:
             .withColumn("degree", F.col("in_degree") + F.col("out_degree")))
 
 
-def in_degrees(wedges: DataFrame) -> DataFrame:
-    """Edges per destination; vertices without in-edges are omitted."""
-    return wedges.groupBy(F.col("dst").alias("id")).agg(F.sum("weight").cast("long").alias("in_degree"))
-
-
-def out_degrees(wedges: DataFrame) -> DataFrame:
-    """Edges per source; vertices without out-edges are omitted."""
-    return wedges.groupBy(F.col("src").alias("id")).agg(F.sum("weight").cast("long").alias("out_degree"))
-
-
 def graph_counts(deg: DataFrame) -> dict:
     """Vertex and edge counts and the largest degrees, in one small aggregation."""
     row = deg.agg(F.count(F.lit(1)).alias("n"), F.sum("out_degree").alias("e"),
@@ -105,46 +89,3 @@ def degree_distribution(deg: DataFrame) -> DataFrame:
     return (deg.select(pairs).groupBy("p.direction", "p.degree")
             .agg(F.count(F.lit(1)).alias("vertices"))
             .select("direction", F.col("degree").cast("long"), "vertices"))
-
-
-def edge_levels(wedges: DataFrame, deg: DataFrame) -> DataFrame:
-    """Weighted edges with ``level`` = min(degree(src), degree(dst)).
-
-    An edge survives pruning at threshold t exactly when ``level >= t``, so one
-    annotated table answers every threshold with a filter and no further join.
-    The two degree lookups use the skew-aware join of
-    :mod:`linkrank.operators.skew`.
-    """
-    from linkrank.operators.skew import lookup
-
-    d = deg.select("id", "degree")
-    with_src = lookup(wedges, d, "src", "src_degree", "degree")
-    both = lookup(with_src, d, "dst", "dst_degree", "degree")
-    return both.withColumn("level", F.least("src_degree", "dst_degree"))
-
-
-def prune(deg: DataFrame, levels: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
-    """One pass of degree pruning at ``threshold`` (not a k-core).
-
-    Returns ``(kept_vertices[id, degree], kept_edges[src, dst, weight])``;
-    degrees are those of the whole graph, and a kept vertex may have no kept
-    edge.
-    """
-    kept_vertices = deg.filter(F.col("degree") >= threshold).select("id", "degree")
-    kept_edges = levels.filter(F.col("level") >= threshold).select("src", "dst", "weight")
-    return kept_vertices, kept_edges
-
-
-def triplets(edges: DataFrame, scores: DataFrame, columns: list[str]) -> DataFrame:
-    """Each edge with its endpoints' score columns, as ``src_<c>`` and ``dst_<c>``.
-
-    Uses the skew-aware lookup, so a page at the end of many edges does not
-    put all of them in one task.
-    """
-    from linkrank.operators.skew import lookup
-
-    out = edges
-    for c in columns:
-        out = lookup(out, scores, "src", f"src_{c}", c)
-        out = lookup(out, scores, "dst", f"dst_{c}", c)
-    return out

@@ -208,13 +208,15 @@ def hits_sqrt_n(graph: Graph, rounds: int = 30) -> DataFrame:
                       divisor=math.sqrt(max(graph.n_vertices, 1)), normalize=True)
 
 
-def hits_gramian(graph: Graph, rounds: int = 50, threshold: int = 1) -> tuple[DataFrame, float]:
-    """Unit seeds divided by ``λ = σt²`` (top co-citation eigenvalue), normalised.
+def hits_gramian(graph: Graph, rounds: int = 50, threshold: int = 1,
+                 normalize: bool = True) -> tuple[DataFrame, float]:
+    """Unit seeds divided by ``λ = σt²`` (top co-citation eigenvalue).
 
-    Returns the scores and ``λ``.
+    Returns the scores and ``λ``. Without ``normalize`` the scores keep the size that
+    the divisions leave them.
     """
     lam = pruned_singular_value(graph, threshold) ** 2
-    return hits_power(graph, rounds, first="authority", divisor=lam, normalize=True), lam
+    return hits_power(graph, rounds, first="authority", divisor=lam, normalize=normalize), lam
 
 
 def hits_library(graph: Graph, rounds: int = 10, threshold: int = 0, normalize: bool = True) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators.propagate import EmptyGraphError, Graph
+from linkrank.operators.skew import broadcast_if_small, lookup
 from linkrank.session import materialize, materialize_observed
 
 
@@ -38,36 +39,31 @@ def adjacency_rows(wedges: DataFrame, transposed: bool = False) -> DataFrame:
                        F.transform("p", lambda e: e["w"].cast("double")).alias("values"))
 
 
-SALT_BUCKETS = 32
+# Targets of one page in a block; a task forms the pairs of two blocks.
+PAIR_BLOCK = 2000
 
 
-def cocitation_entries(wedges: DataFrame, heavy_src: DataFrame | None = None,
-                       salt_buckets: int = SALT_BUCKETS, upper_only: bool = False) -> DataFrame:
+def cocitation_entries(wedges: DataFrame, upper_only: bool = False, block: int = PAIR_BLOCK) -> DataFrame:
     """Entries ``i, j, value`` of ``AᵀA`` with value > 0 (co-citation counts).
 
     Built as a self-join on the linking page ``u``: every pair of targets of
     ``u`` gets ``A[u,i]·A[u,j]``, then a partially aggregated sum per ``(i, j)``.
-    For heavy sources the left side is split into ``salt_buckets`` by target
-    and the right side replicated per bucket, so one hot page's pairs are
-    produced by many tasks. ``upper_only`` keeps ``i < j``.
+    The work grows with the square of a page's targets, so a page with more than
+    ``block`` of them has its targets dealt out to blocks on both sides, and every
+    two blocks meet under a key of their own. ``upper_only`` keeps ``i < j``.
     """
-    left = wedges.select(F.col("src").alias("u"), F.col("dst").alias("i"), F.col("weight").alias("wi"))
-    right = wedges.select(F.col("src").alias("u"), F.col("dst").alias("j"), F.col("weight").alias("wj"))
-    if heavy_src is not None:
-        hs = heavy_src.select(F.col("id").alias("u"), F.lit(True).alias("hot"))
-        left = (left.join(F.broadcast(hs), "u", "left")
-                .withColumn("salt", F.when(F.col("hot"), F.pmod(F.xxhash64("i"), F.lit(salt_buckets)))
-                            .otherwise(F.lit(0)).cast("int")).drop("hot"))
-        salts = F.when(F.col("hot"), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-        right = (right.join(F.broadcast(hs), "u", "left")
-                 .select("u", "j", "wj", F.explode(salts).alias("salt")))
-        keys = ["u", "salt"]
-    else:
-        keys = ["u"]
-    pairs = left.join(right, keys)
+    large = (wedges.groupBy(F.col("src").alias("u")).agg(F.count("*").alias("n")).filter(F.col("n") > block)
+             .select("u", F.ceil(F.col("n") / block).cast("int").alias("blocks")))
+    dealt = (wedges.withColumnRenamed("src", "u").join(broadcast_if_small(large), "u", "left")
+             .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+             .withColumn("own", F.pmod(F.xxhash64("dst"), F.col("blocks")).cast("int")))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = dealt.select("u", F.col("dst").alias("i"), F.col("weight").alias("wi"), F.col("own").alias("a"), every.alias("b"))
+    right = dealt.select("u", F.col("dst").alias("j"), F.col("weight").alias("wj"), F.col("own").alias("b"), every.alias("a"))
+    pairs = left.join(right, ["u", "a", "b"])
     if upper_only:
         pairs = pairs.filter(F.col("i") < F.col("j"))
-    return (pairs.groupBy("i", "j").agg(F.sum(F.col("wi") * F.col("wj")).cast("long").alias("value")))
+    return pairs.groupBy("i", "j").agg(F.sum(F.col("wi") * F.col("wj")).cast("long").alias("value"))
 
 
 def gramian_rows(entries: DataFrame) -> DataFrame:
@@ -89,7 +85,6 @@ def top_cocited_pairs(graph: Graph, k: int = 100) -> DataFrame:
     """
     w = graph.edges.select("src", "dst", "weight")
     maxw = w.groupBy(F.col("src").alias("id")).agg(F.max("weight").alias("maxw"))
-    from linkrank.operators.skew import broadcast_if_small, lookup
     bounds = materialize(lookup(w, maxw, "src", "maxw", "maxw", graph.heavy_src)
                          .groupBy(F.col("dst").alias("id"))
                          .agg(F.sum(F.col("weight") * F.col("maxw")).alias("b")))
@@ -102,7 +97,7 @@ def top_cocited_pairs(graph: Graph, k: int = 100) -> DataFrame:
         cand = bounds.filter(F.col("b") >= tau).select("id")
         sub = w.join(broadcast_if_small(cand.withColumnRenamed("id", "dst")), "dst", "left_semi") \
             if tau > 1 else w
-        entries = cocitation_entries(sub, graph.heavy_src, upper_only=True)
+        entries = cocitation_entries(sub, upper_only=True)
         top = materialize(entries.orderBy(F.col("value").desc(), "i", "j").limit(k))
         stats = top.agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("m")).first()
         if tau <= 1 or (stats["n"] >= k and stats["m"] >= tau):

@@ -4,16 +4,16 @@
 
 * the weighted edges (parallel edges collapsed, checkpointed);
 * the degree table ``id, in_degree, out_degree, degree`` (checkpointed);
-* two copies of the edges, hash-partitioned by ``src`` and by ``dst``, for the
-  edges whose key is not heavy, plus the heavy-key edges spread over all
+* two copies of the edges, hash-partitioned by ``src`` and by ``dst`` and sorted
+  by that key, for the edges whose key is not heavy, plus the heavy-key edges spread over all
   partitions (see :mod:`linkrank.operators.skew`).
 
 A half-step then joins a score vector (``id`` plus value columns, V rows) with
 the copy partitioned on the join key, so only the vector and the partially
-aggregated messages are shuffled, never the edges. Heavy keys join a broadcast
-of at most ``MAX_HEAVY_KEYS`` vector rows. Messages are summed per receiving
-vertex with a partial aggregation before the shuffle, which also absorbs pages
-that receive a large share of all links.
+aggregated messages are shuffled and sorted, never the edges. Heavy keys join a
+broadcast of their vector rows, whose number :mod:`linkrank.operators.skew`
+bounds. Messages are summed per receiving vertex with a partial aggregation
+before the shuffle, which also absorbs pages that receive a large share of all links.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ class Graph:
     degrees: DataFrame        # id, in_degree, out_degree, degree
     n_vertices: int
     n_edges: int
-    heavy_src: DataFrame      # id, bounded by MAX_HEAVY_KEYS
+    heavy_src: DataFrame      # id, bounded by heavy_threshold
     heavy_dst: DataFrame
     src_light: DataFrame      # edges with non-heavy src, partitioned by src
     src_heavy: DataFrame | None   # edges with heavy src (None when there are none)
@@ -49,7 +49,7 @@ class Graph:
 
     @classmethod
     def prepare(cls, edges: DataFrame, src: str = "src", dst: str = "dst",
-                levels: bool = False, max_heavy_keys: int = skew.MAX_HEAVY_KEYS,
+                levels: bool = False, max_heavy_keys: int | None = None,
                 min_heavy_edges: int = skew.MIN_HEAVY_EDGES) -> "Graph":
         """Build the weighted, partitioned edge copies of an edge table.
 
@@ -60,8 +60,9 @@ class Graph:
         wedges = materialize(G.weighted_edges(edges, src, dst))
         deg = materialize(G.degrees(wedges))
         counts = G.graph_counts(deg)
-        threshold = skew.heavy_threshold(counts["edges"], max_heavy_keys, min_heavy_edges)
-        # Heavy-key sets are tiny (at most max_heavy_keys rows); skip them when
+        p = shuffle_partitions(spark)
+        threshold = skew.heavy_threshold(counts["edges"], max_heavy_keys or skew.max_heavy_keys(p), min_heavy_edges)
+        # Heavy-key sets are small (at most max_heavy_keys rows); skip them when
         # no degree reaches the threshold.
         heavy_src = materialize(skew.heavy_keys(deg, "out_degree", threshold)) \
             if counts["max_out"] >= threshold else None
@@ -81,11 +82,10 @@ class Graph:
                 else flagged.withColumn(flag, F.lit(False))
         if levels:
             flagged = materialize(flagged)
-        p = shuffle_partitions(spark)
         src_light = materialize(flagged.filter(~F.col("src_is_heavy")).select(*cols)
-                                .repartition(p, "src"))
+                                .repartition(p, "src").sortWithinPartitions("src"))
         dst_light = materialize(flagged.filter(~F.col("dst_is_heavy")).select(*cols)
-                                .repartition(p, "dst"))
+                                .repartition(p, "dst").sortWithinPartitions("dst"))
         # Heavy-key edges keep the partitioning of the weighted pairs (hashed on
         # the whole pair), so one hot page's edges are spread over all tasks.
         src_heavy = dst_heavy = None
@@ -124,7 +124,7 @@ class Graph:
 
         msgs = messages(light.join(vec, key))
         if heavy_part is not None:
-            # At most MAX_HEAVY_KEYS vector rows: a bounded broadcast.
+            # The number of heavy keys is bounded, and so is this broadcast.
             heavy_vec = vec.join(F.broadcast(heavy_ids.select(F.col("id").alias(key))), key, "left_semi")
             msgs = msgs.unionByName(messages(heavy_part.join(F.broadcast(heavy_vec), key)))
         return msgs.groupBy("id").agg(*[F.sum(c).alias(c) for c in cols])
@@ -145,11 +145,6 @@ class Graph:
                                self.heavy_dst, masks)
 
 
-def seed_constant(graph: "Graph", value: float, cols: tuple[str, ...] = ("authority", "hub")) -> DataFrame:
-    """Every vertex with the same starting score in each column."""
-    return graph.degrees.select("id", *[F.lit(float(value)).alias(c) for c in cols])
-
-
 def l2_norms(x: DataFrame, cols: list[str]) -> dict[str, float]:
     """``√Σx²`` of each column, in one aggregation; nulls count as 0."""
     row = x.agg(*[F.sqrt(F.sum(F.col(c) * F.col(c))).alias(c) for c in cols]).first()
@@ -166,15 +161,3 @@ def scale(x: DataFrame, factors: dict[str, float]) -> DataFrame:
         else:
             out.append(F.col(c))
     return x.select(*out)
-
-
-def l2_normalize(x: DataFrame, cols: list[str]) -> DataFrame:
-    """Scale each column to unit L2 norm (a zero column stays zero)."""
-    return scale(x, l2_norms(x, cols))
-
-
-def update_vertices(state: DataFrame, updates: DataFrame, col: str) -> DataFrame:
-    """Overwrite ``col`` where an update row exists; keep the old value elsewhere."""
-    upd = updates.select("id", F.col(col).alias("_new"))
-    return (state.join(upd, "id", "left")
-            .withColumn(col, F.coalesce(F.col("_new"), F.col(col))).drop("_new"))

@@ -6,7 +6,8 @@ of edges with a per-vertex table on such a key sends all of that key's edges
 to one task.
 
 The split used here: a key is *heavy* when it carries at least ``E / max_keys``
-edges (and at least ``min_edges``). Since degrees sum to ``E``, there are at most
+edges (and at least ``min_edges``), where ``max_keys`` follows the number of
+shuffle partitions: no other key outweighs an average partition. Since degrees sum to ``E``, there are at most
 ``max_keys`` heavy keys on each side, which is the proven size bound that makes
 broadcasting their per-vertex rows safe. Heavy-key edges join a broadcast of
 those few rows and stay where they are (spread over all partitions); all other
@@ -20,12 +21,19 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At most this many heavy keys per direction; bounds every broadcast below.
+# Heavy keys per direction; bounds every broadcast below. With more shuffle
+# partitions than the first number there may be one for each, up to the second.
 MAX_HEAVY_KEYS = 1000
+MOST_HEAVY_KEYS = 1_000_000
 # Keys with fewer edges than this are never split: a task handles them easily.
 MIN_HEAVY_EDGES = 10000
 
 
+def max_heavy_keys(partitions: int) -> int:
+    """How many keys may be heavy when tables are dealt out to so many partitions."""
+    return min(max(MAX_HEAVY_KEYS, partitions), MOST_HEAVY_KEYS)
+
+
 def heavy_threshold(n_edges: int, max_keys: int = MAX_HEAVY_KEYS,
                     min_edges: int = MIN_HEAVY_EDGES) -> int:
     """Edge count at which a key counts as heavy."""

@@ -20,7 +20,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import graph as G
 from linkrank.operators.pagerank import pagerank
 from linkrank.operators.propagate import Graph
 from linkrank.operators.skew import lookup

@@ -8,8 +8,6 @@ endpoints dropped, each remaining link one edge.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,11 +18,10 @@ from linkrank.operators import hits as H
 from linkrank.operators import matrix as M
 from linkrank.operators.pagerank import pagerank as run_pagerank
 from linkrank.operators.pagerank import scaled_to_vertex_count
-from linkrank.operators.propagate import EmptyGraphError, Graph, l2_norms, scale
+from linkrank.operators.propagate import EmptyGraphError, Graph, l2_norms
 from linkrank.operators.skew import lookup
 from linkrank.plans.common import latest_prior_scores, link_graph, links_edges, surrogate_ids
 from linkrank.session import materialize, materialize_adaptively, work_path
-from linkrank.sources.links import clean_link_edges as split_clean_edges
 from linkrank.sources.links import link_edges, write_clean_edges
 from linkrank.sources.tables import read_links, read_nodes, read_table
 
@@ -47,12 +44,6 @@ def clean_link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_clean_edges(read_links(spark, data_dir), f"{path}/edges", f"{path}/quarantine")
 
 
-def link_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links whose latest record lacks ``src`` or ``dst``."""
-    _, quarantine = split_clean_edges(read_links(spark, data_dir))
-    return quarantine
-
-
 def weighted_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per ordered page pair with the number of links between them."""
     return G.weighted_edges(links_edges(spark, data_dir)).select(
@@ -250,7 +241,7 @@ def adjacency_rows_transposed(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pruned_cocitation(spark: SparkSession, data_dir: str, threshold: int) -> DataFrame:
     g = link_graph(spark, data_dir, levels=True)
     kept = g.edges.filter(F.col("level") >= threshold).select("src", "dst", "weight")
-    return M.cocitation_entries(kept, g.heavy_src)
+    return M.cocitation_entries(kept)
 
 
 def cocitation_gramian(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,9 +486,3 @@ def scored_link_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     with_src = lookup(e, prior, "src", "src_hub", "hub")
     return (lookup(with_src, prior, "dst", "dst_authority", "authority")
             .select("link_id", "src", "dst", "src_hub", "dst_authority"))
-
-
-def spectral_summary(graph: Graph, threshold: int) -> dict:
-    """N and σt for reports of a spectral run."""
-    return {"vertices": graph.n_vertices, "sigma_t": M.pruned_singular_value(graph, threshold),
-            "sqrt_n": math.sqrt(graph.n_vertices)}

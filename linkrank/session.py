@@ -3,7 +3,6 @@ cutting lineage reliably."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -177,8 +176,3 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         line = reader.readLine()
     reader.close()
     return "\n".join(lines)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be compared in tests."""
-    return path[5:] if path.startswith("file:") else os.fspath(path)

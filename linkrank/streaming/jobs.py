@@ -87,12 +87,6 @@ def read_edge_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest.filter(has_endpoints()).select("link_id", "src", "dst", "anchor", "crawled_at", "ingested_at")
 
 
-def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Links whose latest record lacks an endpoint."""
-    updates = spark.read.schema(LINK_SCHEMA + ", batch_id long").parquet(f"{table_dir}/updates")
-    return latest_link_records(updates.drop("batch_id")).filter(~has_endpoints())
-
-
 def stream_link_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the link records into an upserted edge table; return its current edges."""
     base = work_path(spark, "link-ingest")
@@ -302,18 +296,6 @@ def ingest_edge_files(lines: DataFrame, table_dir: str, checkpoint: str) -> None
     _run(lines.writeStream.foreachBatch(write), checkpoint)
 
 
-def edge_text_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """New edge-list text files in a landing folder, as ``path, line_no, line`` rows.
-
-    Each file is read whole and split into numbered lines, which suits the
-    small dump files of a crawl.
-    """
-    files = (spark.readStream.option("wholetext", "true").text(landing_dir)
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
-    lines = files.select("path", F.posexplode(F.split("value", "\r?\n")).alias("i", "line"))
-    return lines.select("path", (F.col("i") + 1).cast("int").alias("line_no"), "line")
-
-
 def stream_edge_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the edge-list lines table, appending parsed edges; return all edges."""
     base = work_path(spark, "edge-file-stream")
@@ -368,7 +350,9 @@ def refresh_ranks(stream: DataFrame, base: str, seed_hub: DataFrame, rounds: int
 
 
 def latest_ranks(spark: SparkSession, base: str) -> DataFrame:
-    """The scores stored after the last refreshed batch."""
+    """The scores stored after the last refreshed batch; none if no batch had a link."""
+    if not path_exists(spark, f"{base}/scores"):
+        return spark.createDataFrame([], "id long, authority double, hub double")
     last = spark.read.parquet(f"{base}/scores").agg(F.max("batch_id")).first()[0]
     return spark.read.parquet(f"{base}/scores/batch_id={last}")
 

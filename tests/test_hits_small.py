@@ -235,6 +235,36 @@ def test_heavy_key_split_gives_same_sums(spark):
         assert all(math.isclose(p[k], s[k]) for k in p)
 
 
+def test_half_steps_neither_shuffle_nor_sort_the_edges(spark):
+    g = graph(spark, random_edges(5), levels=False)
+    x = g.degrees.selectExpr("id", "1D AS v")
+    threshold, adaptive = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"
+    before = {key: spark.conf.get(key) for key in (threshold, adaptive)}
+    try:
+        spark.conf.set(threshold, "-1")
+        spark.conf.set(adaptive, "false")
+        for step in (g.sum_to_dst, g.sum_to_src):
+            plan = step(x, ["v"])._jdf.queryExecution().executedPlan().toString()
+            # The vector is sorted, and the messages are shuffled.
+            assert "SortMergeJoin" in plan
+            assert plan.count("Sort [") == 1 and plan.count("Exchange hashpartitioning(id") == 1
+            assert plan.count("Exchange") <= 2
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_cocitations_in_blocks_of_targets(spark):
+    edges = [(0, i) for i in range(2, 60)] + [(0, 5)] + random_edges(5)
+    w = graph(spark, edges, levels=False).edges.select("src", "dst", "weight")
+    whole = sorted(map(tuple, M.cocitation_entries(w).collect()))
+    assert whole == sorted(map(tuple, M.cocitation_entries(w, block=7).collect()))
+    assert [r for r in whole if r[0] < r[1]] == sorted(map(tuple, M.cocitation_entries(w, True, 7).collect()))
+    ids, a = dense(edges)
+    gram = a.T @ a
+    assert whole == [(ids[i], ids[j], gram[i, j]) for i in range(len(ids)) for j in range(len(ids)) if gram[i, j]]
+
+
 def test_top_cocited_pairs_brute_force(spark):
     edges = random_edges(7, n=25, m=200)
     ids, a = dense(edges)

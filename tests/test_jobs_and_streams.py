@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from linkrank.jobs import cli
 from linkrank.jobs import edge_files as J
 from linkrank.jobs.state import RoundStore
 from linkrank.plans import approx, edge_files, link_graph
@@ -73,6 +75,50 @@ def test_text_files_round_trip(spark, scratch):
     assert bad.count() == 0
 
 
+def test_lines_of_a_file_read_in_many_splits(spark, scratch):
+    folder = os.path.join(scratch, "large")
+    os.makedirs(folder)
+    texts = {"a.txt": [f"{i} {i * i}" if i % 7 else "" for i in range(500)], "b.txt": ["1 2"], "c.txt": []}
+    for name, rows in texts.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write("".join(row + "\n" for row in rows))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+        lines = edge_lines_from_text(spark, folder).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = sorted((os.path.basename(r["path"]), r["line_no"], r["line"]) for r in lines)
+    assert got == [(name, i + 1, row) for name, rows in texts.items() for i, row in enumerate(rows)]
+
+
+def test_command_line_for_equal_seeds(spark, scratch):
+    folder = os.path.join(scratch, "dump")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as f:
+        f.write("1 2\n1 3\n2 3\n")
+    out = {name: os.path.join(scratch, name) for name in ("auth", "hub", "raw")}
+    cli.main(["vectors", "--input", folder, "--authorities", out["auth"], "--hubs", out["hub"], "--rounds", "40"])
+    cli.main(["gramian", "--input", folder, "--output", out["raw"], "--rounds", "1", "--raw"])
+
+    def read(name):
+        return {int(x[0]): x[1:] for x in (re.findall(r"-?[\d.]+(?:E-?\d+)?", r["value"]) for r in spark.read.text(out[name]).collect())}
+
+    golden = (1 + 5 ** 0.5) / 2
+    authority = {k: float(v[0]) for k, v in read("auth").items()}
+    assert authority[3] / authority[2] == pytest.approx(golden) and authority[1] == 0
+    # One round from ones: two links reach page 3; then the hubs, each divided by the square of the golden ratio.
+    raw = {k: [float(x) for x in v] for k, v in read("raw").items()}
+    assert raw[3] == pytest.approx([2 / golden ** 2, 0]) and raw[1] == pytest.approx([0, 3 / golden ** 4])
+
+
+def test_rank_refresh_without_links(spark, scratch, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("links", "prior_scores"):
+        spark.read.parquet(f"{source}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    assert S.incremental_rank_refresh(spark, scratch).count() == 0
+
+
 def graph_lines(spark):
     edges = [(1, 2), (1, 3), (2, 3), (3, 1), (4, 3), (4, 1), (2, 1), (1, 2)]
     return lines_df(spark, [("g", i + 1, f"{s} {d}") for i, (s, d) in enumerate(edges)])
