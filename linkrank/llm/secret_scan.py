@@ -199,15 +199,29 @@ def mask_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """The documents with every span replaced in their texts; overlapping spans become one mask."""
     found = find_secrets(docs)
     text = F.coalesce(F.col("doc.text"), F.lit(""))
-    # Kept text runs from the furthest end so far to the next start.
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    strings = F.array().cast("array<string>")
+
+    def step(state: Column, span: Column, part: Column, base: Column) -> Column:
+        # Kept text runs from the furthest end so far to the next start.
+        kept = F.substring(part, state["at"] - base + 1, span["start"] - state["at"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
+                        F.when(span["start"] >= state["at"], F.concat(state["out"], F.array(F.concat(kept, F.lit(mask)))))
+                        .otherwise(state["out"]).alias("out"))
+
+    def chunk(state: Column, spans: Column) -> Column:
+        end = F.greatest(state["at"], F.array_max(F.transform(spans, lambda span: span["end"])))
+        # An array of one element, so that the part of the text is cut out once.
+        inner = F.transform(F.array(F.substring(text, state["at"] + 1, end - state["at"])), lambda part: F.aggregate(
+            spans, F.struct(state["at"].alias("at"), strings.alias("out")), lambda s, span: step(s, span, part, state["at"])))[0]
+        return F.transform(F.array(inner), lambda done: F.struct(
+            done["at"].alias("at"), F.concat(state["out"], F.array(F.array_join(done["out"], ""))).alias("out")))[0]
+
+    # Finding a place in a text takes time by its length: as many chunks as there are spans in each.
+    width = F.greatest(F.ceil(F.sqrt(F.size("found"))), F.lit(1)).cast("int")
+    chunks = F.transform(F.sequence(F.lit(0), F.floor(F.greatest(F.size("found") - 1, F.lit(0)) / width).cast("int")),
+                         lambda i: F.slice("found", i * width + 1, width))
     masked = F.aggregate(
-        "found", state,
-        lambda s, span: F.struct(
-            F.greatest(s["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= s["at"], F.concat(
-                s["out"], F.array(F.concat(F.substring(text, s["at"] + 1, span["start"] - s["at"]), F.lit(mask)))))
-            .otherwise(s["out"]).alias("out")),
+        chunks, F.struct(F.lit(0).alias("at"), strings.alias("out")), chunk,
         lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
     new_text = F.when(F.size("found") > 0, masked).otherwise(F.col("doc.text"))
     return found.withColumn("masked", new_text).select(*[

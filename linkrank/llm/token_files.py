@@ -3,8 +3,9 @@
 A 64-bit word holds a four-bit selector and as many ids of equal width as fit its
 other 60 bits. Ids that need more than ``WIDEST`` bits are escaped: their slot is all
 ones and the value stands in a list of its own, so that one rare id doesn't widen its
-neighbours. Words never cross a block of ``BLOCK`` ids, and each block's first word is
-listed; any block can be decoded alone, and all of them at once with array operations.
+neighbours. Words never cross a block of ``BLOCK`` ids, and each block's first word and
+first escaped id are listed; any run of blocks can be decoded alone with array operations,
+which :func:`read_id_range` uses.
 
 Files are Parquet tables in ascending ``doc_id`` order. A row is a run of whole
 documents with their ids and lengths. Every document ends with the end id, so a null
@@ -35,13 +36,14 @@ FILE_ROWS = ("part int, part_start long, doc_ids array<long>, lengths array<long
 
 
 def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``words, blocks, escapes``: the coded ids, each block's first word, escaped ids."""
+    """``words, blocks, escapes``: the coded ids, each block's first word and first escape, escaped ids."""
     top = (1 << WIDEST) - 1
-    escapes = ids[ids >= top].astype("<u4")
+    escaped = np.flatnonzero(ids >= top)
+    escapes = ids[escaped].astype("<u4")
     values = np.minimum(ids, top).astype(np.uint64)
     n = len(values)
     if not n:
-        return np.empty(0, "<u8"), np.empty(0, "<i4"), escapes
+        return np.empty(0, "<u8"), np.empty((0, 2), "<i4"), escapes
     bits = np.searchsorted(1 << np.arange(WIDEST + 1), values.astype(np.int64), side="right")
     at = np.arange(n)
     block_end = np.minimum((at // BLOCK + 1) * BLOCK, n)
@@ -67,7 +69,9 @@ def encode_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     in_word = at - np.repeat(starts, COUNTS[chosen])
     shifts = (4 + in_word * np.repeat(WIDTHS[chosen], COUNTS[chosen])).astype(np.uint64)
     words = np.bitwise_or.reduceat(values << shifts, starts) | chosen.astype(np.uint64)
-    return words.astype("<u8"), np.searchsorted(starts, np.arange(0, n, BLOCK)).astype("<i4"), escapes
+    begins = np.arange(0, n, BLOCK)
+    blocks = np.column_stack([np.searchsorted(starts, begins), np.searchsorted(escaped, begins)]).astype("<i4")
+    return words.astype("<u8"), blocks, escapes
 
 
 def decode_ids(words: np.ndarray, escapes: np.ndarray) -> np.ndarray:
@@ -110,17 +114,53 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
     ordered.mapInArrow(run, FILE_ROWS).write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32`` and ``ids`` of every document.
+def decode_range(words: np.ndarray, blocks: np.ndarray, escapes: np.ndarray, start: int, stop: int) -> np.ndarray:
+    """The ids at places ``start`` to ``stop``, from the blocks that hold them."""
+    a, b = start // BLOCK, -(-stop // BLOCK)
+    (word, escape), (word_end, escape_end) = blocks[a], blocks[b] if b < len(blocks) else (len(words), len(escapes))
+    return decode_ids(words[word:word_end], escapes[escape:escape_end])[start - a * BLOCK:stop - a * BLOCK]
 
-    ``start`` counts the ids of all documents before it.
-    """
+
+def _placed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files' rows with ``before``, the ids in all parts before theirs."""
     files = spark.read.parquet(path)
     parts = files.groupBy("part").agg(F.max(F.col("part_start") + F.aggregate(
         "lengths", F.lit(0).cast("long"), lambda a, b: a + b)).alias("total"))
     # One row per range partition of the writer.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
+    return files.join(F.broadcast(offsets), "part").drop("part")
+
+
+def read_id_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
+    """``start, ids``: the ids at places ``start`` to ``stop`` of the whole sequence, in runs.
+
+    Only rows that hold some of them are decoded, and of these only the blocks needed. A
+    range that ends beyond the last id gives what there is.
+    """
+    rows = _placed_files(spark, path).select(
+        (F.col("before") + F.col("part_start")).alias("at"), "words", "blocks", "escapes",
+        F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
+    rows = rows.filter((F.col("at") < stop) & (F.col("at") + F.col("n") > start) & F.lit(start < stop))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                first, last = max(start - row["at"], 0), min(stop - row["at"], row["n"])
+                ids = decode_range(np.frombuffer(row["words"], "<u8"), np.frombuffer(row["blocks"], "<i4").reshape(-1, 2),
+                                   np.frombuffer(row["escapes"], "<u4"), first, last)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["at"] + first], pa.int64()), pa.array([ids.astype(np.int32)], pa.list_(pa.int32()))],
+                    ["start", "ids"])
+
+    return rows.mapInArrow(run, "start long, ids array<int>")
+
+
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` and ``ids`` of every document.
+
+    ``start`` counts the ids of all documents before it.
+    """
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<int>" if with_ids else "")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +179,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
                 yield pa.RecordBatch.from_arrays(
                     columns, ["doc_id", "start", "n_tokens", "ids_crc32", "ids"][:len(columns)])
 
-    return files.join(F.broadcast(offsets), "part").drop("part", "blocks").mapInArrow(run, schema)
+    return _placed_files(spark, path).drop("blocks").mapInArrow(run, schema)
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

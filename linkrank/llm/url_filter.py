@@ -8,7 +8,9 @@ lets through, and so on until no mistakes are left. The first filter that lacks
 therefore decides exactly whether it is listed, with no join of urls and rules.
 
 Filters are arrays of 64-bit words made by aggregation and read through scalar
-subqueries. Their size follows the number of rules, which is checked.
+subqueries. Their size follows the number of rules, which is checked. If a filter lets
+through more keys than the next may hold, as can happen with many urls and rules, it is
+built again with twice the bits for each key.
 
 A null url, or one without ``://``, has an empty host and path and meets no rule. A url
 that no rule fits is allowed.
@@ -39,9 +41,9 @@ def _positions(key: Column, level: int, n_bits: int) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(i)), F.lit(n_bits)) for i in range(HASHES)]
 
 
-def _filter(keys: DataFrame, level: int, n_keys: int) -> tuple[Column, int]:
+def _filter(keys: DataFrame, level: int, n_keys: int, bits_per_key: int) -> tuple[Column, int]:
     """A Bloom filter of ``key`` as a scalar subquery of 64-bit words, and its number of bits."""
-    n_words = max(1, -(-n_keys * BITS_PER_KEY // 64))
+    n_words = max(1, -(-n_keys * bits_per_key // 64))
     bits = keys.select(F.explode(F.array(*_positions(F.col("key"), level, n_words * 64))).alias("bit"))
     words = bits.groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
@@ -63,19 +65,27 @@ def _holds(words: Column, n_bits: int, key: Column, level: int) -> Column:
 class Cascade:
     """Exact membership of listed keys among the keys of a universe."""
 
-    def __init__(self, listed: DataFrame, universe: DataFrame) -> None:
+    def __init__(self, listed: DataFrame, universe: DataFrame, max_keys: int = MAX_RULES) -> None:
         listed = materialize(listed.select("key").distinct())
         self.filters: list[tuple[Column, int]] = []
         inside, outside = listed, universe.select("key")
-        while n_keys := inside.count():
-            if n_keys > MAX_RULES:
-                raise ValueError(f"{n_keys} keys are too many for a filter that every task holds")
-            level = len(self.filters)
-            self.filters.append(_filter(inside, level, n_keys))
-            passed = outside.filter(_holds(*self.filters[-1], F.col("key"), level))
-            if level == 0:
-                passed = passed.distinct().join(listed, "key", "left_anti")
-            inside, outside = materialize(passed), inside
+        n_keys = inside.count()
+        if n_keys > max_keys:
+            raise ValueError(f"{n_keys} rules are too many for a filter that every task holds")
+        while n_keys:
+            level, bits = len(self.filters), BITS_PER_KEY
+            while True:
+                made = _filter(inside, level, n_keys, bits)
+                passed = outside.filter(_holds(*made, F.col("key"), level))
+                if level == 0:
+                    passed = passed.distinct().join(listed, "key", "left_anti")
+                passed = materialize(passed)
+                n_passed = passed.count()
+                if n_passed <= max_keys:
+                    break
+                bits *= 2
+            self.filters.append(made)
+            inside, outside, n_keys = passed, inside, n_passed
 
     def contains(self, key: Column) -> Column:
         """For keys of the universe: the first filter that lacks the key decides."""

@@ -66,12 +66,12 @@ def test_coding_round_trip(ids):
     ids = np.array(ids, "<u4")
     words, blocks, escapes = token_files.encode_ids(ids)
     assert (token_files.decode_ids(words, escapes) == ids).all()
-    for k, start in enumerate(blocks):
-        part = ids[k * token_files.BLOCK:(k + 1) * token_files.BLOCK]
-        end = blocks[k + 1] if k + 1 < len(blocks) else len(words)
-        before = int((ids[:k * token_files.BLOCK] >= 32767).sum())
-        inside = escapes[before:before + int((part >= 32767).sum())]
-        assert (token_files.decode_ids(words[start:end], inside) == part).all()
+    assert len(blocks) == -(-len(ids) // token_files.BLOCK)
+    size = token_files.BLOCK
+    ranges = [(k * size, min((k + 1) * size, len(ids))) for k in range(len(blocks))]
+    for start, stop in ranges + [(len(ids) // 3, len(ids) // 2), (max(len(ids) - 1, 0), len(ids))]:
+        if start < stop:
+            assert (token_files.decode_range(words, blocks, escapes, start, stop) == ids[start:stop]).all()
 
 
 def test_files_read_back_whole(spark, expected, scratch):
@@ -83,6 +83,11 @@ def test_files_read_back_whole(spark, expected, scratch):
         assert (r["doc_id"], r["start"], r["n_tokens"]) == (i * 3, at, len(right))
         assert r["ids"] == right.tolist() and r["ids_crc32"] == zlib.crc32(right)
         at += len(right)
+    every = [x for r in rows for x in r["ids"]]
+    for start, stop in ((0, at), (at // 3, at // 2), (at - 1, at + 5), (at, at + 5), (7, 7), (1000, 1030)):
+        runs = token_files.read_id_range(spark, f"{scratch}/files", start, stop).orderBy("start").collect()
+        assert [x for r in runs for x in r["ids"]] == every[start:stop]
+        assert not runs or runs[0]["start"] == start
 
 
 def test_empty_tables(spark, scratch):

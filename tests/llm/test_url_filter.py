@@ -35,3 +35,12 @@ def test_no_rules_and_no_pages(spark):
     pages = spark.createDataFrame([(1, "http://a.net/")], "page_id long, url string")
     assert U.judge_urls(pages, rules.limit(0)).first()["verdict"] == "allow"
     assert U.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_filter_grows_when_too_many_keys_pass(spark):
+    universe = spark.range(100_000).selectExpr("concat('key', id) AS key")
+    listed = universe.limit(0).union(spark.range(0, 100_000, 500).selectExpr("concat('key', id)"))
+    cascade = U.Cascade(listed, universe, max_keys=200)
+    assert cascade.filters[0][1] > 200 * U.BITS_PER_KEY + 64
+    found = universe.filter(cascade.contains(F.col("key")))
+    assert sorted(r["key"] for r in found.collect()) == sorted(f"key{i}" for i in range(0, 100_000, 500))
