@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import hits as H
 from linkrank.operators.propagate import Graph
-from linkrank.session import materialize_adaptively, path_exists, work_path
+from linkrank.session import is_file, materialize_adaptively, path_exists, work_path
 from linkrank.functions.columns import utc_day, utc_hour_start
 from linkrank.sources.edge_text import parse_edge_lines
 from linkrank.sources.links import has_endpoints, latest_link_records
@@ -38,12 +38,12 @@ ALLOWANCE_SECONDS = 7 * 86400
 
 
 def parquet_stream(spark: SparkSession, source: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """A stream of Parquet files from a folder, or of one named file (its folder
-    filtered to that name)."""
+    """A stream of Parquet files from a folder, whatever its name, or of one named file
+    (its folder filtered to that name)."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if source.endswith(".parquet"):
+    if is_file(spark, source):
         folder, name = source.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)

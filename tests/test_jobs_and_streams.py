@@ -361,3 +361,15 @@ def test_incremental_refresh_scores_every_vertex(spark, data_root, scratch):
     S.refresh_ranks(S.link_stream(spark, landing, max_files=1), base, seed)
     again = S.latest_ranks(spark, base).toPandas()
     assert_frames_match(again, scores)
+
+
+@pytest.mark.parametrize("query, table, batch", [
+    (S.stream_edge_file_ingest, "edge_lines", edge_files.load_edge_files),
+])
+def test_streams_read_a_table_in_several_files(spark, data_root, scratch, query, table, batch):
+    """A table may be a folder of files that is named like a single one."""
+    odd = os.path.join(data_root, "odd")
+    spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    got = query(spark, scratch).toPandas()
+    assert len(got) > 0
+    assert_frames_match(got, batch(spark, odd).toPandas())
