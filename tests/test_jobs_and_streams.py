@@ -365,6 +365,7 @@ def test_incremental_refresh_scores_every_vertex(spark, data_root, scratch):
 
 @pytest.mark.parametrize("query, table, batch", [
     (S.stream_edge_file_ingest, "edge_lines", edge_files.load_edge_files),
+    (S.stream_degree_counts, "links", link_graph.vertex_degrees),
 ])
 def test_streams_read_a_table_in_several_files(spark, data_root, scratch, query, table, batch):
     """A table may be a folder of files that is named like a single one."""
