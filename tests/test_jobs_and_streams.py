@@ -367,6 +367,7 @@ def test_incremental_refresh_scores_every_vertex(spark, data_root, scratch):
     (S.stream_edge_file_ingest, "edge_lines", edge_files.load_edge_files),
     (S.stream_degree_counts, "links", link_graph.vertex_degrees),
     (S.stream_late_link_report, "links", lambda spark, d: S.late_link_report_batch(link_graph.read_links(spark, d))),
+    (S.stream_link_ingest, "links", link_graph.clean_link_edges),
 ])
 def test_streams_read_a_table_in_several_files(spark, data_root, scratch, query, table, batch):
     """A table may be a folder of files that is named like a single one."""
