@@ -265,6 +265,18 @@ def test_cocitations_in_blocks_of_targets(spark):
     assert whole == [(ids[i], ids[j], gram[i, j]) for i in range(len(ids)) for j in range(len(ids)) if gram[i, j]]
 
 
+def test_cocitations_are_not_shuffled_as_pairs(spark):
+    # Made-up graph in which one page links to all others.
+    w = graph(spark, [(0, i) for i in range(1, 1501)], levels=False).edges.select("src", "dst", "weight")
+    for result in (M.cocitation_entries(w, block=400), M.gramian_rows(w, block=400)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        # Only the groups' lists of targets meet after the join, and nothing is shuffled after the pairs are made.
+        assert "Exchange" not in plan.split("FlatMapGroupsInArrow")[0]
+    assert M.cocitation_entries(w, block=400).agg({"value": "sum", "*": "count"}).first()[:] == (1500 ** 2, 1500 ** 2)
+    rows = M.gramian_rows(w, block=400).collect()
+    assert len(rows) == 1500 and all(r["indices"] == list(range(1, 1501)) and set(r["values"]) == {1} for r in rows)
+
+
 def test_top_cocited_pairs_brute_force(spark):
     edges = random_edges(7, n=25, m=200)
     ids, a = dense(edges)
