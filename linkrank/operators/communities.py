@@ -96,7 +96,7 @@ def singular_triplets(graph: Graph, k: int, tol: float = 3e-7, max_steps: int =
     for _ in range(max_steps):
         last = F.slice("q", size - width_now + 1, width_now)
         x = basis.select("id", *[last[i].alias(names[i]) for i in range(width_now)])
-        z = graph.sum_to_dst(graph.sum_to_src(x, names[:width_now]), names[:width_now])
+        z = graph.sum_to_dst(graph.held(graph.sum_to_src(x, names[:width_now])), names[:width_now])
         both = materialize(basis.join(z.select("id", F.array(*names[:width_now]).alias("z")), "id", "left").select(
             "id", "q", F.coalesce("z", F.array(*[F.lit(0.0)] * width_now)).alias("z")))
         h = _products(both, lambda q, z: q, lambda q, z: z)

@@ -235,6 +235,16 @@ def test_heavy_key_split_gives_same_sums(spark):
         assert all(math.isclose(p[k], s[k]) for k in p)
 
 
+def test_prepared_edges_are_lists_and_vectors_are_computed_once(spark):
+    # Made-up graph where page 0 emits most links and page 1 receives many.
+    edges = [(0, i) for i in range(2, 60)] + [(i, 1) for i in range(2, 40)]
+    g = graph(spark, edges, levels=False, max_heavy_keys=10, min_heavy_edges=20)
+    assert g.src_light.count() == len({s for s, _ in edges} - {0}) and g.dst_light.count() == len({d for _, d in edges} - {1})
+    assert g.edges.count() == len(set(edges))
+    x = g.held(g.sum_to_dst(g.degrees.selectExpr("id", "1D AS v"), ["v"]))
+    assert "Exchange" not in x._jdf.queryExecution().executedPlan().toString()
+
+
 def test_half_steps_neither_shuffle_nor_sort_the_edges(spark):
     g = graph(spark, random_edges(5), levels=False)
     x = g.degrees.selectExpr("id", "1D AS v")
