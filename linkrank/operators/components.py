@@ -24,8 +24,14 @@ def hot_ids(rows: DataFrame, key: str) -> DataFrame:
 
 
 def attach(rows: DataFrame, table: DataFrame, key: str, out: str, value: str, hot: DataFrame | None = None) -> DataFrame:
-    """``rows`` with ``table[value]`` of the id in ``key`` as ``out`` (null where it has none)."""
-    return skew.lookup(rows, table, key, out, value, hot_ids(rows, key) if hot is None else hot)
+    """``rows`` with ``table[value]`` of the id in ``key`` as ``out`` (null where it has none).
+
+    ``table`` has one row for each id. Saying so keeps Spark's estimate of the result's size
+    near that of ``rows``; otherwise it is the product of both, and in a loop it grows to
+    numbers of millions of digits, on which planning takes minutes.
+    """
+    once = table.select("id", value).dropDuplicates(["id"])
+    return skew.lookup(rows, once, key, out, value, hot_ids(rows, key) if hot is None else hot)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from linkrank.operators import communities
-from linkrank.operators.components import connected_components
+from linkrank.operators.components import attach, connected_components
 from linkrank.operators.propagate import Graph
 from linkrank.plans import web_parts as W
 
@@ -65,6 +65,17 @@ def test_components_follow_chains_and_hot_pages(spark, graph_edges, monkeypatch)
     assert sorted((r["id"], r["component"], r["pages"]) for r in got) == sorted((v, c, sizes[c]) for v, c in expected.items())
 
 
+def test_attached_values_keep_the_size_estimate_near_that_of_the_rows(spark):
+    rows = spark.range(1000).selectExpr("id as src", "id + 1 as dst").checkpoint()
+    table = spark.range(1000).selectExpr("id", "id * 2 as to").checkpoint()
+    hot = spark.range(3)
+    for i in range(6):
+        rows = attach(rows, table, "src", f"to{i}", "to", hot)
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate < 10 ** 9
+    assert rows.filter("to5 = 2 * src").count() == 1000
+
+
 def test_each_component_is_ranked_as_if_alone(spark, graph_edges):
     component = parts(graph_edges)
     expected = {}
