@@ -6,6 +6,7 @@ The small graph is ``1→2, 1→3, 2→3``: σ is the golden ratio φ and ``λ =
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from linkrank.operators import hits as H
 from linkrank.operators import matrix as M
 from linkrank.operators.pagerank import pagerank, scaled_to_vertex_count
 from linkrank.operators.propagate import EmptyGraphError, Graph
+from linkrank.session import checkpoint_dir, folder_names, materialize
 
 PHI = (1 + 5 ** 0.5) / 2
 LAM = PHI ** 2
@@ -245,6 +247,19 @@ def test_prepared_edges_are_lists_and_vectors_are_computed_once(spark):
     assert "Exchange" not in x._jdf.queryExecution().executedPlan().toString()
 
 
+def test_checkpoints_of_past_rounds_are_deleted_during_a_loop(spark):
+    folder = checkpoint_dir(spark)
+    before = set(folder_names(spark, folder))
+    state = spark.range(10)
+    for _ in range(40):
+        state = materialize(state.selectExpr("id + 1 as id"))
+    until = time.time() + 20
+    while len(set(folder_names(spark, folder)) - before) > 20 and time.time() < until:
+        time.sleep(0.5)
+    assert len(set(folder_names(spark, folder)) - before) <= 20
+    assert state.agg({"id": "min"}).first()[0] == 40
+
+
 def test_half_steps_neither_shuffle_nor_sort_the_edges(spark):
     g = graph(spark, random_edges(5), levels=False)
     x = g.degrees.selectExpr("id", "1D AS v")
