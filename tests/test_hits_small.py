@@ -106,6 +106,20 @@ def test_pagerank_converged(tri):
     assert sum(column(s, "rank", IDS)) == pytest.approx(3.0)
 
 
+def test_pagerank_of_cycles_needs_few_rounds(spark, monkeypatch):
+    edges = [(1, 2), (2, 3), (3, 1), (4, 1), (4, 5), (5, 6), (6, 5), (2, 6)]
+    steps = []
+    step = Graph.sum_to_dst
+    monkeypatch.setattr(Graph, "sum_to_dst", lambda *args: steps.append(1) or step(*args))
+    ranks = column(pagerank(graph(spark, edges), tol=1e-6), "rank", range(1, 7))
+    links = np.zeros((6, 6))
+    for src, dst in edges:
+        links[dst - 1, src - 1] = 1 / sum(s == src for s, _ in edges)
+    assert np.allclose(ranks, np.linalg.solve(np.eye(6) - 0.85 * links, np.full(6, 0.15)), atol=1e-5)
+    # Each round alone shrinks the error by 15 %, which would take about 80 of them.
+    assert len(steps) <= 20
+
+
 def test_convergence_trace_sigma_estimates_rise_to_sigma(tri):
     trace = H.convergence_trace(tri, 8)
     sig = [t[3] for t in trace]
