@@ -93,6 +93,26 @@ def test_library_as_written_one_round(tri):
     assert np.allclose(column(r, "s2", IDS), [1, 1 / LAM, (1 + 1 / LAM) / LAM])
 
 
+def test_normalised_rounds_end_once_scores_stay_the_same(spark, monkeypatch):
+    g = graph(spark, [(1, 2), (1, 3), (2, 3), (4, 3), (4, 2), (5, 6)])
+    steps = []
+    step = Graph.sum_to_dst
+    monkeypatch.setattr(Graph, "sum_to_dst", lambda *args: steps.append(1) or step(*args))
+    scores = H.hits_power(g, 400, divisor=2.0)
+    a = np.zeros((6, 6))
+    a[[0, 0, 1, 3, 3, 4], [1, 2, 2, 2, 1, 5]] = 1
+    best = np.abs(np.linalg.svd(a)[2][0])
+    assert np.allclose(column(scores, "authority", range(1, 7)), best, atol=1e-12)
+    assert np.allclose(column(scores, "hub", range(1, 7)), unit(*(a @ best)), atol=1e-12)
+    assert len(steps) <= 40
+
+
+def test_half_steps_send_no_vector_through_the_driver(spark):
+    g = graph(spark, [(1, 2), (1, 3), (2, 3)])
+    plan = g.sum_to_dst(g.degrees.selectExpr("id", "1.0D AS v"), ["v"])._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_converged(tri):
     r = H.hits_until_converged(tri)
     assert np.allclose(column(r, "authority", IDS), [0, 0.525731, 0.850651], atol=1e-6)
