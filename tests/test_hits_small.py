@@ -147,6 +147,15 @@ def test_convergence_trace_sigma_estimates_rise_to_sigma(tri):
     assert sig[-1] <= PHI + 1e-12 and sig[-1] == pytest.approx(PHI, rel=1e-6)
 
 
+def test_convergence_trace_stores_each_vector_once(tri, monkeypatch):
+    stored = []
+    monkeypatch.setattr(H, "materialize", lambda df: stored.append(1) or materialize(df))
+    observed = H.materialize_observed
+    monkeypatch.setattr(H, "materialize_observed", lambda *args: stored.append(1) or observed(*args))
+    assert len(H.convergence_trace(tri, 3)) == 3
+    assert len(stored) == 6
+
+
 # -- edge cases ------------------------------------------------------------------
 
 def test_self_loop(spark):
