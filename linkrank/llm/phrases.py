@@ -7,8 +7,8 @@ permutation spreads the packed ids, their upper bits (the quotient) are kept as
 slots, the rest (the remainder) in full, so a filter is sorted, compact and lossless.
 
 The corpus is held as shards of ids. Each shard fills one filter and deals it out by ranges;
-a range's filters are merged in sorted order, and each shard gets back the ids of those of
-its phrases that are frequent. No dictionary is sent to all workers, and a phrase that is
+a range's filters are merged in sorted order, and each shard gets back which of its phrases
+are frequent, a bit for each, and their ids. No dictionary is sent to all workers, and a phrase that is
 common everywhere costs one entry per shard.
 
 A-Z are lower-cased. Pieces end at ``. , ; : ! ?`` and line breaks; words at blanks and tabs.
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from linkrank.llm.batches import small_batches
 from linkrank.llm.shingles import mix, word_hashes
-from linkrank.session import materialize, materialize_adaptively
+from linkrank.session import clean_up, materialize, materialize_adaptively
 
 MOST_WORDS = 4
 LEAST_COUNT = 30
@@ -159,7 +159,7 @@ def _phrases_at(level: int, words: bytes, grams: bytes) -> tuple[np.ndarray, np.
 
 def _merged(shards: DataFrame, level: int, bits: int, least: int) -> DataFrame:
     """Per range of the filters its frequent phrases with their counts (``shard`` null), and for
-    each shard those that it holds with their places among them."""
+    each shard whether its phrases there are among them (bits), and how far apart their places are."""
     shift, drop = np.uint64(64 - bits), np.uint64(bits)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,9 +184,8 @@ def _merged(shards: DataFrame, level: int, bits: int, least: int) -> DataFrame:
         full = restored((keys >> drop) | (np.uint64(group[1]) << shift))
         rows = [(None, full[frequent], counts[frequent])]
         for one, mine in zip(shard, np.split(of, np.cumsum([len(k) for k, _ in parts])[:-1])):
-            mine = mine[frequent[mine]]
-            if len(mine):
-                rows.append((one, full[mine], place[mine]))
+            if frequent[mine].any():
+                rows.append((one, np.packbits(frequent[mine]), np.diff(place[mine[frequent[mine]]], prepend=0).astype(np.uint32)))
         return pa.RecordBatch.from_arrays(
             [pa.array([group[0]] * len(rows), pa.string()), pa.array([group[1]] * len(rows), pa.int64()),
              pa.array([r[0] for r in rows], pa.int64()), pa.array([int(np.count_nonzero(frequent))] * len(rows), pa.int64()),
@@ -231,11 +230,15 @@ def _level(shards: DataFrame, level: int, bits: int, least: int) -> tuple[DataFr
         for batch in batches:
             for shard, lang, words, grams, found in zip(*(batch.column(c).to_pylist() for c in ("shard", "lang", "words", "grams", "found"))):
                 words, at = _phrases_at(level, words, grams)
-                keys = np.concatenate([np.zeros(1, np.uint64), *(_loosened(f["keys"], np.uint64) for f in found or [])])
-                ids = np.concatenate([[0], *(_loosened(f["numbers"], np.int64) + starts[lang, f["part"]] for f in found or [])])
-                order = np.argsort(keys)
-                place = np.minimum(np.searchsorted(keys[order], at), len(keys) - 1)
-                ids = np.where(keys[order][place] == at, ids[order][place], 0).astype(np.uint32)
+                # The same keys in the same order as in the shard's filters.
+                keys, places = np.unique(permuted(at[at > 0]), return_inverse=True)
+                ranges, numbers = keys >> np.uint64(64 - bits), np.zeros(len(keys), np.uint32)
+                for f in found or []:
+                    start, end = np.searchsorted(ranges, np.uint64(f["part"]), "left"), np.searchsorted(ranges, np.uint64(f["part"]), "right")
+                    frequent = np.unpackbits(_loosened(f["keys"], np.uint8), count=end - start).astype(bool)
+                    numbers[start:end][frequent] = starts[lang, f["part"]] + np.cumsum(_loosened(f["numbers"], np.uint32), dtype=np.int64)
+                ids = np.zeros(len(at), np.uint32)
+                ids[at > 0] = numbers[places]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([shard]), pa.array([lang]), pa.array([_squeezed(ids if level == 1 else words)]),
                      pa.array([_squeezed(ids)])], ["shard", "lang", "words", "grams"])
@@ -261,6 +264,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, most_words: int
     phrases = found = words.select("lang", "id", F.array("id").alias("ids"), "f")
     for level in range(2, most_words + 1):
         shards = materialize(shards.repartition("shard"))
+        # Filters and shards of the level before are as large as the corpus.
+        clean_up(docs.sparkSession)
         longer, shards = _level(shards, level, bits, least)
         found = materialize_adaptively(
             longer.select("lang", "id", "f", F.shiftrightunsigned("packed", 32).alias("first"),

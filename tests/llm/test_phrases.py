@@ -56,6 +56,13 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch):
         assert sorted(got) == sorted(brute(rows, top, least))
 
 
+def test_shards_get_back_a_few_bits_for_each_phrase(spark):
+    docs = spark.createDataFrame([("en", " ".join(f"w{i}" for i in range(k, k + 5000))) for k in range(0, 20000, 2500)], "lang string, text string")
+    back = P._merged(P._shards(docs.coalesce(1)), 1, 1, 1).filter("shard is not null")
+    held = back.selectExpr("sum(length(keys) + length(numbers))").first()[0]
+    assert held < 4 * 22500
+
+
 def test_no_documents(spark):
     assert P.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
