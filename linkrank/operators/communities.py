@@ -7,6 +7,7 @@ ones, so values that several pairs share come out as often as they occur. The ve
 in Spark, as arrays per vertex. Tasks multiply their rows with NumPy, and only the small
 matrices of inner products are added up on the Spark driver, which solves the projected
 problem. Once the basis has ``MOST_COLUMNS`` vectors it restarts from the best ones.
+The basis stays where it is, partitioned by vertex; each step moves only its new block.
 """
 
 from __future__ import annotations
@@ -90,14 +91,14 @@ def singular_triplets(graph: Graph, k: int, tol: float = 3e-7, max_steps: int =
         return [], graph.degrees.select("id", F.array().cast("array<double>").alias("authority"), F.array().cast("array<double>").alias("hub"))
     gram = _products(first, lambda q, z: z, lambda q, z: z)
     s, _ = _unit(gram, math.sqrt(np.trace(gram)))
-    basis = materialize(_mapped(first, lambda q, z: z @ s))
+    basis = materialize(_mapped(first, lambda q, z: z @ s).repartition("id"))
     size = width_now = s.shape[1]
     projected = np.zeros((size, size))
     for _ in range(max_steps):
         last = F.slice("q", size - width_now + 1, width_now)
         x = basis.select("id", *[last[i].alias(names[i]) for i in range(width_now)])
         z = graph.sum_to_dst(graph.held(graph.sum_to_src(x, names[:width_now])), names[:width_now])
-        both = materialize(basis.join(z.select("id", F.array(*names[:width_now]).alias("z")), "id", "left").select(
+        both = materialize(basis.join(z.select("id", F.array(*names[:width_now]).alias("z")).hint("merge"), "id", "left").select(
             "id", "q", F.coalesce("z", F.array(*[F.lit(0.0)] * width_now)).alias("z")))
         h = _products(both, lambda q, z: q, lambda q, z: z)
         # A second pass takes out what rounding left of earlier vectors.
@@ -117,10 +118,11 @@ def singular_triplets(graph: Graph, k: int, tol: float = 3e-7, max_steps: int =
         if size + len(r) > MOST_COLUMNS:
             # The best vectors so far, and the new block, which is orthogonal to them.
             keep = vectors[:, :width]
-            basis = materialize(_mapped(both, lambda q, z: np.hstack([q @ keep, (z - q @ h) @ s])))
+            basis = materialize(_mapped(both, lambda q, z: np.hstack([q @ keep, (z - q @ h) @ s])).repartition("id"))
             corner, projected = r @ keep[size - width_now:], np.diag(values[:width])
         else:
-            basis = materialize(_mapped(both, lambda q, z: np.hstack([q, (z - q @ h) @ s])))
+            block = _mapped(both, lambda q, z: (z - q @ h) @ s).withColumnRenamed("q", "new")
+            basis = materialize(both.join(block.hint("merge"), "id").select("id", F.concat("q", "new").alias("q")))
             corner = np.hstack([np.zeros((len(r), size - width_now)), r])
         size, width_now = len(projected) + len(r), len(r)
         projected = np.block([[projected, corner.T], [corner, np.zeros((len(r), len(r)))]])

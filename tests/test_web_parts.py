@@ -151,3 +151,18 @@ def test_communities_are_singular_vectors(spark, graph_edges, kind, monkeypatch)
     for x, y, product in ((authority, hub, a @ authority), (hub, authority, a.T @ hub)):
         assert np.allclose(x.T @ x, np.eye(len(found)), atol=1e-5)
         assert (np.linalg.norm(product - y * found, axis=0) <= 1e-4 * np.array(found)).all()
+
+
+def test_community_vectors_stay_with_their_vertices(spark, graph_edges, monkeypatch):
+    plans, compute = [], communities.materialize
+
+    def noted(table):
+        out = compute(table)
+        if out.columns == ["id", "q"]:
+            plans.append(out.groupBy("id").count()._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(communities, "materialize", noted)
+    communities.singular_triplets(Graph.prepare(spark.createDataFrame(graph_edges, EDGES)), 2)
+    # The last table holds the result, which is not multiplied again.
+    assert len(plans) > 2 and not any("Exchange" in plan for plan in plans[:-1])
